@@ -43,9 +43,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
                .withColumn("_total", F.sum("_n").over(Window.partitionBy())))
     out = ranged.join(F.broadcast(offsets), "_part").withColumn(
         pos_col, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_mono") - F.col("_first"))
+    keep = [F.col(c) for c in df.columns] + [F.col(pos_col)]
     if total_col:
-        out = out.withColumnRenamed("_total", total_col)
-    return out.drop("_part", "_mono", "_n", "_first", "_offset", "_total")
+        keep.append(F.col("_total").alias(total_col))
+    return out.select(*keep)
 
 
 def zip_by_position(left: DataFrame, right: DataFrame, pos_col: str = "pos") -> DataFrame:

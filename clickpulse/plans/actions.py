@@ -92,7 +92,7 @@ def type_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     d = distinct_actions(raw)
     ts = strict_action_time()
-    day = F.try_to_date("action_date", F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.col("action_date"), "yyyy-MM-dd")
     reason = (F.when(F.col("page_id").isNull(), F.lit("page_id missing"))
               .when(F.col("action_time").isNull(), F.lit("action_time missing"))
               .when(ts.isNull(), F.lit("action_time not yyyy-MM-dd HH:mm:ss"))
@@ -287,7 +287,7 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def late_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows filed in a later day's log than the day they happened, by file day and delay."""
     d = distinct_actions(read_actions(spark, folder)).select(
-        F.try_to_date("action_date", F.lit("yyyy-MM-dd")).alias("action_date"), action_day().alias("day"))
+        F.try_to_date(F.col("action_date"), "yyyy-MM-dd").alias("action_date"), action_day().alias("day"))
     lag = F.datediff("action_date", "day")
     return (d.where(lag > 0).groupBy("action_date", lag.cast("int").alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("rows")))

@@ -36,6 +36,7 @@ def build_session(master: str | None = None, app_name: str = "clickpulse", **con
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
