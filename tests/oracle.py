@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 PLANS_DIR = Path(__file__).resolve().parent.parent / "clickpulse" / "plans"
 
@@ -17,56 +18,46 @@ def oracle_sql(name: str) -> str:
     return (PLANS_DIR / f"{name}.sql").read_text()
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the tables of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = Path(path).stem
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+        con.execute(f"CREATE VIEW {Path(path).stem} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
-def _norm(v):
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return v.item()
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(x) for x in rec))
-    return out
+def _key(t):
+    return tuple((x is not None, str(x)) for x in t)
 
 
-def spark_rows(sdf) -> list[tuple]:
-    out = []
-    for r in sdf.collect():
-        out.append(tuple(_norm(x) for x in r))
-    return out
-
-
-def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False):
-    got = spark_rows(spark_df)
-    want = rows_of(expected)
-    assert list(spark_df.columns) == list(expected.columns)
+def assert_same(spark_df, expected: tuple[list[str], list[tuple]], ordered: bool = False):
+    cols, want = expected
+    got = [tuple(norm(x) for x in r) for r in spark_df.collect()]
+    want = [tuple(norm(x) for x in r) for r in want]
+    assert list(spark_df.columns) == list(cols)
     if not ordered:
-        key = lambda t: tuple((x is not None, str(x)) for x in t)
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not bad, bad[:5]
