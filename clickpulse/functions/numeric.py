@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 #: Precision used for exact decimal text arithmetic (quarter steps and cents fit).
 DECIMAL_TYPE = "decimal(38,12)"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,15 +41,15 @@ def is_decimal_text(c: Column | str) -> Column:
 def decimal_text(c: Column | str) -> Column:
     """Shortest plain text of a decimal: no exponent, no trailing zeros, no bare point."""
     s = _col(c).cast(DECIMAL_TYPE).cast("string")
-    s = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
-    s = F.regexp_replace(s, r"\.$", "")
+    s = F.regexp_replace(s, r"(\.[0-9]*?)0+\z", "$1")
+    s = F.regexp_replace(s, r"\.\z", "")
     return F.when(s == "-0", F.lit("0")).otherwise(s)
 
 
 def digits_to_bigint(c: Column | str) -> Column:
     """BIGINT of a run of ASCII digits; NULL for anything else or on overflow."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 @F.pandas_udf(T.StringType())

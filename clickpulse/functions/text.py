@@ -1,4 +1,9 @@
-"""String and array expressions for delimited log fields."""
+"""String and array expressions for delimited log fields.
+
+Patterns anchor the end of the text with ``\\z``: in Java regular expressions
+``$`` also matches just before a final line terminator, so ``$`` would treat
+``"12\\r"`` as ending in digits.
+"""
 
 from __future__ import annotations
 
@@ -26,7 +31,7 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     pattern = literal_regex(sep)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when((F.length(c) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))
@@ -45,4 +50,4 @@ def null_if_marker(c: Column | str, marker: str) -> Column:
 
 def strip_one_trailing(c: Column | str, suffix: str) -> Column:
     """Remove one occurrence of ``suffix`` at the end of the text."""
-    return F.regexp_replace(_col(c), f"(?:{literal_regex(suffix)})$", "")
+    return F.regexp_replace(_col(c), f"(?:{literal_regex(suffix)})\\z", "")

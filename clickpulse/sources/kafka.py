@@ -61,7 +61,7 @@ def saved_starts(offsets: DataFrame, group_id: str) -> DataFrame:
     """
     g = offsets.where(F.col("group_id") == group_id).dropDuplicates(["group_id", "topic_partition"])
     tp = F.split(F.col("topic_partition"), r"\^", 2)
-    readable = F.col("offset_value").rlike(r"^[0-9]+$")
+    readable = F.col("offset_value").rlike(r"^[0-9]+\z")
     return g.select(
         F.get(tp, 0).alias("topic"),
         F.get(tp, 1).try_cast("int").alias("kafka_partition"),
