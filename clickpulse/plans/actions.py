@@ -304,12 +304,16 @@ def sql_view_daily_sessions(spark: SparkSession, folder: str, view: str = "actio
 
 # --------------------------------------------------------------------------- search
 
-@F.pandas_udf(T.StringType())
-def _normalize_keyword(s: pd.Series) -> pd.Series:
+def _normalize_keyword_batch(s: pd.Series) -> pd.Series:
     """NFKC, lower case, runs of any Unicode white space to one space, trimmed."""
     return s.map(lambda v: None if v is None else " ".join(unicodedata.normalize("NFKC", v).lower().split()))
 
 
+# Declared non-deterministic only so the optimizer keeps it where it is written:
+# above the per-raw-keyword aggregate, never pushed down to run once per row.
+_normalize_keyword = F.pandas_udf(_normalize_keyword_batch, T.StringType()).asNondeterministic()
+
+
 def search_keyword_top(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` most searched keywords after Unicode NFKC, lower case and space folding.
 
