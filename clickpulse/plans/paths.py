@@ -113,15 +113,18 @@ def session_path_summary(spark: SparkSession, folder: str, goal_page: int = DEFA
 # --------------------------------------------------------------------------- PageRank
 
 def page_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-12,
-              max_iter: int = 500, checkpoint_every: int = 5) -> DataFrame:
+              max_iter: int = 1000, steps_per_job: int = 10) -> DataFrame:
     """PageRank of pages in the graph of in-session transitions.
 
-    ``r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)`` where ``D`` is the
-    rank held by pages without exits.  Iterates with distributed joins and
-    aggregates until no rank changes by more than ``tol`` relative to itself;
-    every iteration is saved with a reliable checkpoint, so the plan never
-    grows and a lost executor costs at most one iteration.  Convergence is
-    checked every ``checkpoint_every`` iterations.
+    The ranks are the fixed point of ``r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``
+    with ``D`` the rank of pages without exits.  Because the teleport and the
+    redistribution of ``D`` are both uniform, ``r`` equals ``x / sum(x)`` for the
+    solution of the linear system ``x = (1 - d)/N + d * sum_u x(u) w(u,v)/W(u)``,
+    whose iteration needs no global sum per step.  Each step is one join and
+    one aggregate over the edge table and reads the previous iterate once, so
+    ``steps_per_job`` steps share a job; the iterate is then saved with a
+    reliable checkpoint (cutting the lineage) and the relative change of one
+    further step decides whether to stop.
     """
     work_root(spark)
     edges = transition_counts(path_rows(spark, folder)).where(F.col("transitions") > 0)
@@ -130,38 +133,33 @@ def page_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: floa
             .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
                     (F.col("transitions") / F.col("_W")).alias("p"))).checkpoint(eager=True)
     nodes = (norm.select(F.col("src").alias("page_id")).union(norm.select(F.col("dst").alias("page_id")))
-             .distinct())
-    has_exit = norm.select(F.col("src").alias("page_id")).distinct().withColumn("_exit", F.lit(True))
-    nodes = nodes.join(has_exit, "page_id", "left").select(
-        "page_id", F.coalesce("_exit", F.lit(False)).alias("_exit"))
+             .distinct()).checkpoint(eager=True)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("page_id", F.lit(0.0).alias("rank"))
-    nodes = nodes.checkpoint(eager=True)
-    ranks = nodes.select("page_id", "_exit", F.lit(1.0 / n_nodes).alias("rank")).checkpoint(eager=True)
-
-    def step(r: DataFrame) -> DataFrame:
-        # Rank of pages without exits, spread over all pages: a scalar subquery
-        # evaluated once per step and handed to every task as a value.
-        dangling = r.where(~F.col("_exit")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (norm.join(r.select(F.col("page_id").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        return nodes.join(flow, "page_id", "left").select("page_id", "_exit", (
-            (1 - damping) / n_nodes
-            + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n_nodes)).alias("rank"))
-
-    for i in range(1, max_iter + 1):
-        nxt = step(ranks).checkpoint(eager=True)
-        if i % checkpoint_every == 0 or i == max_iter:
-            change = (nxt.join(ranks.select("page_id", F.col("rank").alias("_old")), "page_id")
-                      .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("d"))
-                      .first()["d"])
-            ranks = nxt
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = nxt
-    return ranks.select("page_id", "rank")
+    teleport = (1 - damping) / n_nodes
+
+    def step(x: DataFrame) -> DataFrame:
+        flow = (norm.join(x.select(F.col("page_id").alias("src"), "x"), "src")
+                .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
+        return nodes.join(flow, "page_id", "left").select(
+            "page_id", (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("x"))
+
+    x = nodes.select("page_id", F.lit(1.0 / n_nodes).alias("x")).checkpoint(eager=True)
+    done = 0
+    while done < max_iter:
+        for _ in range(min(steps_per_job, max_iter - done) - 1):
+            x = step(x)
+        x = step(x).checkpoint(eager=True)
+        nxt = (step(x).join(x.select("page_id", F.col("x").alias("_prev")), "page_id")
+               .checkpoint(eager=True))
+        done += min(steps_per_job, max_iter - done) + 1
+        change = nxt.agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("_prev"))).first()[0]
+        x = nxt.select("page_id", "x")
+        if change is not None and change < tol:
+            break
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("page_id", (F.col("x") / total).alias("rank"))
 
 
 # --------------------------------------------------------------------------- ordered slices
