@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 
 def flag_membership(df: DataFrame, lookup: DataFrame, key: str, flag_col: str,
-                    lookup_key: str | None = None) -> DataFrame:
+                    lookup_key: str | None = None, lookup_unique: bool = False) -> DataFrame:
     """Add ``flag_col`` = whether ``df[key]`` occurs in ``lookup``.
 
     The lookup keys are made distinct first, so repeated lookup entries cannot
-    multiply rows.  Spark broadcasts the lookup only when its estimated size is
+    multiply rows; pass ``lookup_unique=True`` when the lookup is known to hold
+    each key once, which saves that shuffle.  Spark broadcasts the lookup only when its estimated size is
     under ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles
     both sides, and adaptive execution splits a hot key.
     """
     lk = lookup_key or key
-    keys = lookup.select(F.col(lk).alias(key)).where(F.col(key).isNotNull()).distinct() \
-        .withColumn("_hit", F.lit(True))
+    keys = lookup.select(F.col(lk).alias(key)).where(F.col(key).isNotNull())
+    if not lookup_unique:
+        keys = keys.distinct()
+    keys = keys.withColumn("_hit", F.lit(True))
     return (df.join(keys, key, "left")
             .withColumn(flag_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit"))
 

@@ -204,6 +204,22 @@ def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10, k:
     return top_k_per_group(counted, ["category_id"], [F.desc("clicks"), F.asc("session_id")], k)
 
 
+def category_product_top(spark: SparkSession, folder: str, n: int = 10, k: int = 3) -> DataFrame:
+    """For each of the top ``n`` categories, its ``k`` most clicked products (ties by product id).
+
+    Like :func:`top_sessions_per_category`, the top list is bounded by ``n`` and
+    broadcast; products are counted with a partial aggregate and cut per
+    category with a partial group limit before the shuffle.
+    """
+    actions = distinct_actions(read_actions(spark, folder))
+    top = top_n(category_action_counts(actions), hot_order(), n).select("category_id")
+    clicks = (actions.where(F.col("click_category_id") != NO_CLICK)
+              .select(F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("product_id"))
+              .join(F.broadcast(top), "category_id", "left_semi"))
+    counted = clicks.groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return top_k_per_group(counted, ["category_id"], [F.desc("clicks"), F.asc("product_id")], k)
+
+
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, distinct sessions that clicked, ordered and paid for it."""
     mentions = classify_actions(distinct_actions(read_actions(spark, folder)), "session_id")
@@ -284,6 +300,16 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
                                 F.count(F.lit(1)).alias("actions"))
 
 
+def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users and sessions and actions per UTC hour of day of strictly valid action times."""
+    d = (distinct_actions(read_actions(spark, folder))
+         .where(strict_action_time().isNotNull())
+         .select(F.substring("action_time", 12, 2).alias("hour"), "user_id", "session_id"))
+    return d.groupBy("hour").agg(F.count_distinct("user_id").alias("users"),
+                                 F.count_distinct("session_id").alias("sessions"),
+                                 F.count(F.lit(1)).alias("actions"))
+
+
 def late_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows filed in a later day's log than the day they happened, by file day and delay."""
     d = distinct_actions(read_actions(spark, folder)).select(

@@ -32,6 +32,7 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_known_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys of the existing-users table; each ``user_id`` occurs once."""
     return read_table(spark, folder, "known_users")
 
 
@@ -150,7 +151,8 @@ def topic_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_views_flagged(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with a user, flagged by whether the user is known."""
-    return flag_membership(topic_users(spark, folder), read_known_users(spark, folder), "user_id", "is_known") \
+    return flag_membership(topic_users(spark, folder), read_known_users(spark, folder), "user_id", "is_known",
+                           lookup_unique=True) \
         .select("kafka_partition", "kafka_offset", "user_id", "is_known")
 
 

@@ -28,6 +28,15 @@ def scan_text_stream(spark: SparkSession, path: str) -> DataFrame:
             .select(strip_one_trailing("value", "\r").alias("value")))
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines arriving on a TCP socket (``value``), for development only.
+
+    The socket source keeps no replayable offsets, so a restart can lose or
+    repeat lines; production streams read folders or Kafka.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def scan_delimited(lines: DataFrame, sep: str, schema: T.StructType, line_col: str = "value",
                    markers: dict[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Split delimited lines into the named, typed columns of ``schema``.

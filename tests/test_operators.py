@@ -152,3 +152,30 @@ def test_rebalance_and_checkpoint_keep_rows(spark):
     assert max(sizes) - min(sizes) <= df.rdd.getNumPartitions()
     saved = checkpoint_table(df)
     assert sorted(saved.collect()) == sorted(df.collect())
+
+
+def test_scan_delimited_pipe_extract(spark):
+    from pyspark.sql import types as T
+
+    from clickpulse.sources.text import scan_delimited
+    # Made-up daily extract lines: codes with leading zeros and text, numbers to sum.
+    lines = ["20210113|10014|00123|1|2|3|4|5|6", "20210113|10014|无|16|0|0|0|0|0", "20210113|10014|A7|x|0|0|0|0"]
+    schema = T.StructType([T.StructField("day", T.StringType()), T.StructField("entity_id", T.StringType()),
+                           T.StructField("code", T.StringType())]
+                          + [T.StructField(f"m{i}", T.LongType()) for i in range(1, 7)])
+    df = scan_delimited(spark.createDataFrame([(v,) for v in lines], "value string"), "|", schema)
+    rows = df.collect()
+    assert [r.code for r in rows] == ["00123", "无", "A7"]
+    assert [r.m1 for r in rows] == [1, 16, None] and rows[2].m6 is None
+    assert df.agg(F.sum("m1")).first()[0] == 17
+
+
+def test_starting_offsets_json(spark):
+    import json
+
+    from clickpulse.sources.kafka import saved_starts, starting_offsets_json
+    offsets = spark.createDataFrame(
+        [("g", "views^0", "104"), ("g", "views^1", "[B@1e60e7ee"), ("g", "views^2", "7"), ("h", "views^0", "1")],
+        "group_id string, topic_partition string, offset_value string")
+    got = json.loads(starting_offsets_json(saved_starts(offsets, "g")).first()[0])
+    assert got == {"views": {"0": 104, "2": 7}}
