@@ -30,3 +30,18 @@ def ordered_values(value: Column | str, order: Column | str) -> Column:
     order = F.col(order) if isinstance(order, str) else order
     return F.transform(F.sort_array(F.collect_list(F.struct(order.alias("o"), value.alias("v")))),
                        lambda s: s.getField("v"))
+
+
+def observe_counts(df: DataFrame, key: str, values: list[str], name: str = "counts"):
+    """Count rows per known ``key`` value as a side effect of the next action on ``df``.
+
+    Returns ``(observed_df, observation)``; after an action on ``observed_df``,
+    ``observation.get`` maps each value to its count.  The counts ride along
+    with the pass that runs anyway (no extra job or shuffle); use
+    :func:`frequency_map` when the values are not known beforehand.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    metrics = [F.count_if(F.col(key) == F.lit(v)).alias(v) for v in values]
+    return df.observe(obs, *metrics), obs

@@ -179,3 +179,11 @@ def test_starting_offsets_json(spark):
         "group_id string, topic_partition string, offset_value string")
     got = json.loads(starting_offsets_json(saved_starts(offsets, "g")).first()[0])
     assert got == {"views": {"0": 104, "2": 7}}
+
+
+def test_observe_counts_during_a_pass(spark):
+    from clickpulse.operators.aggregates import observe_counts
+    df = spark.createDataFrame([("a",), ("b",), ("v",), ("a",), ("d",)], "w string").repartition(3)
+    observed, obs = observe_counts(df, "w", ["a", "b", "z"])
+    assert observed.count() == 5
+    assert obs.get == {"a": 2, "b": 1, "z": 0}
