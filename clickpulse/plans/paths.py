@@ -110,6 +110,34 @@ def session_path_summary(spark: SparkSession, folder: str, goal_page: int = DEFA
     return agg.withColumn("reached_7", F.array_contains("pages", F.lit(goal_page).cast("bigint")))
 
 
+def session_funnel_depth(spark: SparkSession, folder: str, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """How far along ``path`` each session got in order: the longest prefix of the
+    path whose pages occur in the session in that order (not necessarily adjacent).
+
+    Step by step, each session keeps the position ``(action_time, page_id)`` of
+    the earliest row that completes the prefix so far; the next step takes the
+    earliest row on the next page after it.  Every step is a join of one page's
+    rows with one row per session and a ``min`` aggregate, so no session is
+    ever gathered in one place.  Sessions with path rows but no first page get
+    depth 0.
+    """
+    rows = path_rows(spark, folder).select("session_id", F.struct("action_time", "page_id").alias("at"),
+                                           "page_id")
+    sessions = rows.select("session_id").distinct()
+    reached = rows.where(F.col("page_id") == path[0]).groupBy("session_id").agg(F.min("at").alias("at"))
+    depths = reached.select("session_id", F.lit(1).alias("depth"))
+    for i, page in enumerate(path[1:], start=2):
+        nxt = (rows.where(F.col("page_id") == page).select("session_id", F.col("at").alias("_at"))
+               .join(reached, "session_id")
+               .where(F.col("_at") > F.col("at"))
+               .groupBy("session_id").agg(F.min("_at").alias("at")))
+        reached = nxt
+        depths = depths.unionByName(nxt.select("session_id", F.lit(i).alias("depth")))
+    best = depths.groupBy("session_id").agg(F.max("depth").alias("depth"))
+    return (sessions.join(best, "session_id", "left")
+            .select("session_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth")))
+
+
 # --------------------------------------------------------------------------- PageRank
 
 def page_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-12,

@@ -169,3 +169,29 @@ def test_actions_table_rerun_replaces_only_its_days(spark, sf0001, scratch_dir):
     again = spark.read.parquet(target)
     assert again.where(F.col("action_date") == days[0]).count() == 3
     assert again.where(F.col("action_date") != days[0]).count() == first.where(F.col("action_date") != days[0]).count()
+
+
+def _brute_depth(pages_in_order: list[int], path=(1, 2, 3, 4, 5, 6, 7)) -> int:
+    depth = 0
+    for p in pages_in_order:
+        if depth < len(path) and p == path[depth]:
+            depth += 1
+    return depth
+
+
+def test_session_funnel_depth_small(spark, scratch_dir):
+    # Made-up sessions: in order with detours, out of order, ties in time, repeats, no page 1.
+    lines = ["d_u1_a_1_t1", "d_u1_a_9_t2", "d_u1_a_2_t3", "d_u1_a_3_t3", "d_u1_a_5_t4", "d_u1_a_4_t5",
+             "d_u2_b_2_t1", "d_u2_b_1_t2", "d_u2_b_2_t2",
+             "d_u3_c_2_t1", "d_u3_c_3_t2",
+             "d_u4_d_1_t1", "d_u4_d_1_t1", "d_u4_d_x_t2"]
+    folder = write_tables(spark, scratch_dir, visit_actions=[action_row(line) for line in lines])
+    got = {r.session_id: r.depth for r in paths.session_funnel_depth(spark, folder).collect()}
+    assert got == {"a": 4, "b": 2, "c": 0, "d": 1}
+
+
+def test_session_funnel_depth_real_log(spark, sf001):
+    got = {r.session_id: r.depth for r in paths.session_funnel_depth(spark, sf001).collect()}
+    sequences = {r.session_id: r.pages for r in paths.session_page_paths(spark, sf001).collect()}
+    assert got.keys() == sequences.keys()
+    assert all(got[s] == _brute_depth(seq) for s, seq in sequences.items())
