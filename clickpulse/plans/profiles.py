@@ -56,7 +56,10 @@ def parse_profiles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(_type_of(v, name) == "BIGINT", F.variant_get(v, f"$.{name}", "bigint"))
 
     tags_type = _type_of(v, "tags")
-    tags = (F.when(tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.variant_get(v, "$.tags", "array<string>"))
+    tag_list = F.variant_get(v, "$.tags", "array<string>")
+    # A list counts only when every item is a string (a JSON null item is not).
+    tags = (F.when(tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
+                   & F.forall(tag_list, lambda t: t.isNotNull()), tag_list)
             .when(tags_type == "STRING", F.array(F.variant_get(v, "$.tags", "string"))))
     good = checked.where(F.col("_reason").isNull()).select(
         "line_no",

@@ -101,11 +101,12 @@ def test_profile_parsing(spark, scratch_dir):
              '{"user_id": "5"}',
              '{"user_id": 6, "age": 1.5, "tags": ["a", 1]}',
              '{"user_id": 7, "name": "Zoë"',
-             '[1, 2]']
+             '[1, 2]',
+             '{"user_id": 8, "tags": ["a", null], "city_id": -2}']
     folder = write_tables(spark, scratch_dir, profile_json=list(enumerate(lines)))
     good = {r.line_no: tuple(r)[1:] for r in profiles.profiles_load(spark, folder).collect()}
     assert good == {0: (1, "Ann", 30, None, ["a", "b", "a"]), 1: (2, None, None, 7, ["solo"]),
-                    2: (3, None, -4, None, []), 5: (6, None, None, None, None)}
+                    2: (3, None, -4, None, []), 5: (6, None, None, None, None), 8: (8, None, None, -2, None)}
     bad = sorted(r.line_no for r in profiles.profiles_quarantine(spark, folder).collect())
     assert bad == [3, 4, 6, 7]
     flat = [(r.line_no, r.tag) for r in profiles.profile_tags_flat(spark, folder).collect()]
