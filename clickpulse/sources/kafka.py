@@ -71,9 +71,19 @@ def saved_starts(offsets: DataFrame, group_id: str) -> DataFrame:
         readable.alias("readable"))
 
 
-def starting_offsets_json(starts: DataFrame) -> DataFrame:
-    """Kafka's ``startingOffsets`` JSON for the readable saved starts (one row)."""
-    ok = starts.where("readable AND start_offset IS NOT NULL")
+def starting_offsets_json(starts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Kafka's ``startingOffsets`` JSON for the saved starts (one row).
+
+    Kafka needs every partition of a topic once specific offsets are given;
+    with ``num_partitions`` the partitions 0..n-1 without a readable saved
+    offset are listed with ``-2`` (earliest).
+    """
+    ok = starts.where("readable AND start_offset IS NOT NULL").select("topic", "kafka_partition", "start_offset")
+    if num_partitions is not None:
+        every = starts.select("topic").distinct().select(
+            "topic", F.explode(F.sequence(F.lit(0), F.lit(num_partitions - 1))).alias("kafka_partition"))
+        ok = every.join(ok, ["topic", "kafka_partition"], "left").select(
+            "topic", "kafka_partition", F.coalesce("start_offset", F.lit(-2).cast("bigint")).alias("start_offset"))
     per_topic = ok.groupBy("topic").agg(F.map_from_entries(F.collect_list(
         F.struct(F.col("kafka_partition").cast("string"), F.col("start_offset")))).alias("parts"))
     return per_topic.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "parts"))))

@@ -179,6 +179,8 @@ def test_starting_offsets_json(spark):
         "group_id string, topic_partition string, offset_value string")
     got = json.loads(starting_offsets_json(saved_starts(offsets, "g")).first()[0])
     assert got == {"views": {"0": 104, "2": 7}}
+    every = json.loads(starting_offsets_json(saved_starts(offsets, "g"), 4).first()[0])
+    assert every == {"views": {"0": 104, "1": -2, "2": 7, "3": -2}}
 
 
 def test_observe_counts_during_a_pass(spark):
