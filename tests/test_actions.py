@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from clickpulse.plans import actions
 from tests.oracle import assert_same, duck, oracle_sql
