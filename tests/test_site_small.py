@@ -66,8 +66,9 @@ def test_transition_counts_equal_the_window_form(spark):
     assert fast == {(r.from_page, r.to_page): r["count"] for r in slow.collect()}
 
 
-def test_transition_counts_on_real_log(spark, sf001):
-    rows = paths.path_rows(spark, sf001)
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_transition_counts_on_real_log(spark, request, tables):
+    rows = paths.path_rows(spark, request.getfixturevalue(tables))
     fast = {(r.from_page, r.to_page): r.transitions for r in transition_counts(rows).collect()}
     slow = transitions_by_window(rows).groupBy("from_page", "to_page").count()
     assert fast == {(r.from_page, r.to_page): r["count"] for r in slow.collect()}
@@ -107,10 +108,12 @@ def test_page_rank_small_graph_with_dangling_page(spark, scratch_dir):
         assert got[p] == pytest.approx(want[p], rel=1e-9)
 
 
-def test_page_rank_real_log(spark, sf001):
-    t = transition_counts(paths.path_rows(spark, sf001)).collect()
-    want = _brute_page_rank({(r.from_page, r.to_page): r.transitions for r in t})
-    got = {r.page_id: r.rank for r in paths.page_rank(spark, sf001).collect()}
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_page_rank_real_log(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    t = transitions_by_window(paths.path_rows(spark, folder)).groupBy("from_page", "to_page").count().collect()
+    want = _brute_page_rank({(r.from_page, r.to_page): r["count"] for r in t})
+    got = {r.page_id: r.rank for r in paths.page_rank(spark, folder).collect()}
     assert got.keys() == want.keys()
     for p in want:
         assert got[p] == pytest.approx(want[p], rel=1e-9)
@@ -190,8 +193,10 @@ def test_session_funnel_depth_small(spark, scratch_dir):
     assert got == {"a": 4, "b": 2, "c": 0, "d": 1}
 
 
-def test_session_funnel_depth_real_log(spark, sf001):
-    got = {r.session_id: r.depth for r in paths.session_funnel_depth(spark, sf001).collect()}
-    sequences = {r.session_id: r.pages for r in paths.session_page_paths(spark, sf001).collect()}
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_session_funnel_depth_real_log(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    got = {r.session_id: r.depth for r in paths.session_funnel_depth(spark, folder).collect()}
+    sequences = {r.session_id: r.pages for r in paths.session_page_paths(spark, folder).collect()}
     assert got.keys() == sequences.keys()
     assert all(got[s] == _brute_depth(seq) for s, seq in sequences.items())
