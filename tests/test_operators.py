@@ -189,3 +189,16 @@ def test_observe_counts_during_a_pass(spark):
     observed, obs = observe_counts(df, "w", ["a", "b", "z"])
     assert observed.count() == 5
     assert obs.get == {"a": 2, "b": 1, "z": 0}
+
+
+def test_parity_routed_pairs_written_as_text(spark, scratch_dir):
+    import os
+
+    from clickpulse.sources.sinks import write_text_lines
+    pairs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (6, "e"), (8, "f")], "k bigint, v string")
+    target = os.path.join(scratch_dir, "pairs")
+    write_text_lines(route_by_parity(pairs, "k").select(F.format_string("(%d,%s)", "k", "v").alias("line")), target)
+    files = sorted(f for f in os.listdir(target) if f.startswith("part-"))
+    content = [sorted(open(os.path.join(target, f)).read().splitlines()) for f in files]
+    assert [f[:10] for f in files] == ["part-00000", "part-00001"]
+    assert content == [["(2,b)", "(4,d)", "(6,e)", "(8,f)"], ["(1,a)", "(3,c)"]]
