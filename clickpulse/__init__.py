@@ -15,4 +15,12 @@ Sub-packages:
 * ``streaming``  - Structured Streaming jobs over the same transforms
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the package's Python helpers (the few Arrow UDFs) with each task by
+# value, so executors run them without having clickpulse installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
