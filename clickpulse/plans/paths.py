@@ -167,11 +167,15 @@ def page_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: floa
         return nodes.select("page_id", F.lit(0.0).alias("rank"))
     teleport = (1 - damping) / n_nodes
 
+    zero = nodes.select("page_id", F.lit(0.0).alias("_in"))
+
     def step(x: DataFrame) -> DataFrame:
+        # Every page gets a zero contribution, so pages nobody links to keep
+        # their teleport share without a second join.
         flow = (norm.join(x.select(F.col("page_id").alias("src"), "x"), "src")
-                .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        return nodes.join(flow, "page_id", "left").select(
-            "page_id", (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("x"))
+                .select(F.col("dst").alias("page_id"), (F.col("x") * F.col("p")).alias("_in")))
+        return (flow.unionByName(zero).groupBy("page_id")
+                .agg((F.lit(teleport) + damping * F.sum("_in")).alias("x")))
 
     x = nodes.select("page_id", F.lit(1.0 / n_nodes).alias("x")).checkpoint(eager=True)
     done = 0
