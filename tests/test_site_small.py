@@ -200,3 +200,10 @@ def test_session_funnel_depth_real_log(spark, request, tables):
     sequences = {r.session_id: r.pages for r in paths.session_page_paths(spark, folder).collect()}
     assert got.keys() == sequences.keys()
     assert all(got[s] == _brute_depth(seq) for s, seq in sequences.items())
+
+
+def test_preview_prints_the_first_rows(spark, sample_folder, capsys):
+    rows = actions.hot_categories_preview(spark, sample_folder, n=2).collect()
+    printed = capsys.readouterr().out
+    assert [r.category_id for r in rows] == ["B", "A"]
+    assert "|category_id|" in printed and "|B " in printed and "|A " in printed and "|C " not in printed
