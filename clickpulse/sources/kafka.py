@@ -67,7 +67,9 @@ def saved_starts(offsets: DataFrame, group_id: str) -> DataFrame:
         F.get(tp, 1).try_cast("int").alias("kafka_partition"),
         F.col("topic_partition"),
         F.col("offset_value"),
-        F.when(readable, F.col("offset_value").try_cast("bigint")).alias("start_offset"),
+        # Digits too large for a BIGINT are still a readable offset, past any end.
+        F.when(readable, F.coalesce(F.col("offset_value").try_cast("bigint"), F.lit(2 ** 63 - 1)))
+        .alias("start_offset"),
         readable.alias("readable"))
 
 

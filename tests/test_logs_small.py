@@ -147,9 +147,9 @@ def test_video_decoding(spark, scratch_dir):
 
 def test_resume_from_offsets_rules(spark, scratch_dir):
     t = dt.datetime(2024, 3, 1)
-    topic = [("v", p, o, None, f"2024-03-01 00:00:00\td\tu{o}", t) for p in range(4) for o in range(5)]
+    topic = [("v", p, o, None, f"2024-03-01 00:00:00\td\tu{o}", t) for p in range(5) for o in range(5)]
     offsets = [("pvuv-stream", "v^0", "3"), ("pvuv-stream", "v^1", "[B@5f1c2a"), ("pvuv-stream", "v^2", "99"),
-               ("other", "v^3", "4")]
+               ("other", "v^3", "4"), ("pvuv-stream", "v^4", "123456789012345678901234567890")]
     folder = write_tables(spark, scratch_dir, video_topic=topic, consumer_offsets=offsets)
     got = sorted((r.kafka_partition, r.kafka_offset) for r in videos.resume_from_offsets(spark, folder).collect())
     assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)] + [(3, o) for o in range(5)]
