@@ -181,3 +181,26 @@ def test_pay_propensity_beats_chance_on_held_out_sessions(spark, sf001):
     base = max(sum(r.paid for r in held), len(held) - sum(r.paid for r in held)) / len(held)
     accuracy = sum((r.p_pay >= 0.5) == bool(r.paid) for r in held) / len(held)
     assert accuracy >= base
+
+
+def test_text_stream_and_json_lines(spark, scratch_dir):
+    from clickpulse.sources.text import scan_json_lines, scan_text_stream
+    from clickpulse.streaming.outputs import run_to_end
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", newline="") as f:
+        f.write("a,b\r\n\nc\n")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    q = (scan_text_stream(spark, src).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    run_to_end(q)
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["", "a,b", "c"]
+    # Made-up people records, one JSON object per line.
+    people = os.path.join(scratch_dir, "people")
+    os.makedirs(people)
+    with open(os.path.join(people, "p.json"), "w") as f:
+        f.write('{"name": "x", "age": 18}\n{"name": "y", "age": 40}\n{"name": "z", "age": 16}')
+    df = scan_json_lines(spark, people)
+    assert sorted(df.columns) == ["age", "name"]
+    from clickpulse.functions import int_mean
+    assert df.agg(int_mean("age")).first()[0] == 24
