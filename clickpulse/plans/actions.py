@@ -291,13 +291,24 @@ def approx_session_duration_quantiles(spark: SparkSession, folder: str,
         F.col("q")[2].cast("bigint").alias("p99"))
 
 
+def _active_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct users, distinct sessions and rows per ``key``.
+
+    Rows are first reduced to one per ``(key, user, session)`` with a partial
+    aggregate, so the expansion Spark uses for two distinct counts runs over
+    that much smaller table instead of every action.
+    """
+    per_session = rows.groupBy(key, "user_id", "session_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_session.groupBy(key).agg(F.count_distinct("user_id").alias("users"),
+                                        F.count_distinct("session_id").alias("sessions"),
+                                        F.sum("_n").alias("actions"))
+
+
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users, distinct sessions and actions per UTC day of ``action_time``."""
     d = (distinct_actions(read_actions(spark, folder))
          .select(action_day().alias("day"), "user_id", "session_id").where(F.col("day").isNotNull()))
-    return d.groupBy("day").agg(F.count_distinct("user_id").alias("users"),
-                                F.count_distinct("session_id").alias("sessions"),
-                                F.count(F.lit(1)).alias("actions"))
+    return _active_counts(d, "day")
 
 
 def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,9 +316,7 @@ def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     d = (distinct_actions(read_actions(spark, folder))
          .where(strict_action_time().isNotNull())
          .select(F.substring("action_time", 12, 2).alias("hour"), "user_id", "session_id"))
-    return d.groupBy("hour").agg(F.count_distinct("user_id").alias("users"),
-                                 F.count_distinct("session_id").alias("sessions"),
-                                 F.count(F.lit(1)).alias("actions"))
+    return _active_counts(d, "hour")
 
 
 def late_actions(spark: SparkSession, folder: str) -> DataFrame:
