@@ -73,9 +73,17 @@ def decode_views(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+POSITION = ["topic", "kafka_partition", "kafka_offset"]
+
+
 def views(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid view rows (with ``province``), one per record."""
-    return decode_views(distinct_records(read_topic(spark, folder)))[0]
+    """Valid view rows (with ``province``), one per record.
+
+    Rows sharing a position are copies, so decoding first and deduplicating
+    the decoded rows is the same as the reverse; this way the shuffle carries
+    only the fields a query uses, not the whole record text.
+    """
+    return decode_views(read_topic(spark, folder))[0].dropDuplicates(POSITION)
 
 
 def video_log_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +93,7 @@ def video_log_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed topic records with their position and reason."""
-    return decode_views(distinct_records(read_topic(spark, folder)))[1]
+    return decode_views(read_topic(spark, folder))[1].dropDuplicates(POSITION)
 
 
 def append_views(spark: SparkSession, folder: str, target: str, quarantine_target: str) -> None:
@@ -144,9 +152,9 @@ def approx_daily_uv(spark: SparkSession, folder: str, rsd: float = 0.01) -> Data
 # --------------------------------------------------------------------------- known users
 
 def topic_users(spark: SparkSession, folder: str) -> DataFrame:
-    """``(kafka_partition, kafka_offset, user_id)`` for records with a user."""
-    return record_users(distinct_records(read_topic(spark, folder))).select(
-        "kafka_partition", "kafka_offset", "user_id")
+    """``(kafka_partition, kafka_offset, user_id)`` for records with a user (copies once)."""
+    return (record_users(read_topic(spark, folder)).select(*POSITION, "user_id")
+            .dropDuplicates(POSITION).select("kafka_partition", "kafka_offset", "user_id"))
 
 
 def video_views_flagged(spark: SparkSession, folder: str) -> DataFrame:
