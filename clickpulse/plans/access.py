@@ -16,11 +16,11 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     is read straight from its characters.
     """
     ts = parse_utc("value", ACCESS_TIME_FORMAT)
-    # Copies of a line are equal, so filtering before deduplication is safe
-    # and keeps invalid lines out of the shuffle.
-    valid = lines.where(ts.isNotNull()).dropDuplicates(["line_no"])
-    return (valid.groupBy(F.substring("value", 12, 2).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    # Copies of a line are equal, so filtering and cutting out the hour before
+    # deduplication is safe and keeps the shuffle to (line_no, hour).
+    valid = (lines.where(ts.isNotNull()).select("line_no", F.substring("value", 12, 2).alias("hour"))
+             .dropDuplicates(["line_no"]))
+    return valid.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
 
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
