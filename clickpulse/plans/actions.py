@@ -134,6 +134,17 @@ def load_actions_table(spark: SparkSession, folder: str, target: str, quarantine
     write_partitioned(bad, quarantine_target, "action_date")
 
 
+def write_distinct_actions(spark: SparkSession, folder: str, target: str) -> None:
+    """Write the action log without exact repeats, partitioned by ``action_date``.
+
+    A repeat is a whole-row copy, so it carries the same ``action_date``:
+    deduplicating each day separately equals deduplicating everything, and a
+    daily load can rewrite just its own days (dynamic partition overwrite).
+    Analyses over the written table need no further deduplication.
+    """
+    write_partitioned(distinct_actions(read_actions(spark, folder)), target, "action_date")
+
+
 def actions_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Typed actions saved to the checkpoint folder; later use reads the saved copy."""
     return checkpoint_table(actions_load(spark, folder))

@@ -55,3 +55,15 @@ def test_views_append(spark, odd, scratch_dir):
     videos.append_views(spark, odd, target, bad)
     videos.append_views(spark, odd, target, bad)
     assert spark.read.parquet(target).count() == 2 * videos.video_log_load(spark, odd).count()
+
+
+def test_distinct_actions_by_day(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+    target = os.path.join(scratch_dir, "distinct")
+    actions.write_distinct_actions(spark, odd, target)
+    written = spark.read.parquet(target)
+    raw = actions.read_actions(spark, odd)
+    assert written.count() == raw.distinct().count()
+    per_day = written.groupBy("action_date").count().collect()
+    assert sum(r["count"] for r in per_day) == written.count()
+    assert written.where(F.col("action_date").isNull()).count() == raw.where(F.col("action_date").isNull()).count()
