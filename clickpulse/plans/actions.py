@@ -51,6 +51,20 @@ def distinct_actions(raw: DataFrame) -> DataFrame:
     return raw.select(*ACTION_LOG_FIELDS).dropDuplicates()
 
 
+#: Session setting: ``true`` when the ``visit_actions`` input already holds no
+#: exact repeats (for example the table ``write_distinct_actions`` produces), so
+#: the analyses skip their own whole-row deduplication shuffle.
+DEDUPLICATED_CONF = "clickpulse.actions.deduplicated"
+
+
+def site_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct action rows of ``folder``: deduplicated here unless the input already is."""
+    raw = read_actions(spark, folder)
+    if spark.conf.get(DEDUPLICATED_CONF, "false").lower() == "true":
+        return raw.select(*ACTION_LOG_FIELDS)
+    return distinct_actions(raw)
+
+
 def action_kind() -> Column:
     """``click``, ``order``, ``pay`` or NULL: a row has one kind only."""
     return (F.when(F.col("click_category_id") != NO_CLICK, F.lit("click"))
@@ -142,7 +156,7 @@ def write_distinct_actions(spark: SparkSession, folder: str, target: str) -> Non
     daily load can rewrite just its own days (dynamic partition overwrite).
     Analyses over the written table need no further deduplication.
     """
-    write_partitioned(distinct_actions(read_actions(spark, folder)), target, "action_date")
+    write_partitioned(site_actions(spark, folder), target, "action_date")
 
 
 def actions_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +209,7 @@ def hot_categories_preview(spark: SparkSession, folder: str, n: int = 5) -> Data
 def category_action_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, a map from action kind to its mentions (zero kinds left out)."""
     from clickpulse.operators.aggregates import nonzero_map
-    counts = category_action_counts(distinct_actions(read_actions(spark, folder)))
+    counts = category_action_counts(site_actions(spark, folder))
     return counts.select("category_id", nonzero_map(
         {"click": F.col("clicks"), "order": F.col("orders"), "pay": F.col("pays")}).alias("actions"))
 
@@ -206,7 +220,7 @@ def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10, k:
     The top list has at most ``n`` rows, so broadcasting it for the semi join
     is bounded by the parameter, not by the data.
     """
-    actions = distinct_actions(read_actions(spark, folder))
+    actions = site_actions(spark, folder)
     top = top_n(category_action_counts(actions), hot_order(), n).select("category_id")
     clicks = (actions.where(F.col("click_category_id") != NO_CLICK)
               .select(F.col("click_category_id").alias("category_id"), "session_id")
@@ -222,7 +236,7 @@ def category_product_top(spark: SparkSession, folder: str, n: int = 10, k: int =
     broadcast; products are counted with a partial aggregate and cut per
     category with a partial group limit before the shuffle.
     """
-    actions = distinct_actions(read_actions(spark, folder))
+    actions = site_actions(spark, folder)
     top = top_n(category_action_counts(actions), hot_order(), n).select("category_id")
     clicks = (actions.where(F.col("click_category_id") != NO_CLICK)
               .select(F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("product_id"))
@@ -233,7 +247,7 @@ def category_product_top(spark: SparkSession, folder: str, n: int = 10, k: int =
 
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, distinct sessions that clicked, ordered and paid for it."""
-    mentions = classify_actions(distinct_actions(read_actions(spark, folder)), "session_id")
+    mentions = classify_actions(site_actions(spark, folder), "session_id")
     per_session = mentions.select("category_id", "action", "session_id").distinct()
     return (per_session.groupBy("category_id")
             .agg(F.count_if(F.col("action") == "click").alias("click_sessions"),
@@ -243,7 +257,7 @@ def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_category_top(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` most clicked categories in each city."""
-    clicks = (distinct_actions(read_actions(spark, folder))
+    clicks = (site_actions(spark, folder)
               .where(F.col("click_category_id") != NO_CLICK)
               .groupBy("city_id", F.col("click_category_id").alias("category_id"))
               .agg(F.count(F.lit(1)).alias("clicks")))
@@ -272,7 +286,7 @@ def session_table(actions: DataFrame) -> DataFrame:
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-session table: owner, start, end, duration, actions and counts by kind."""
-    return session_table(distinct_actions(read_actions(spark, folder)))
+    return session_table(site_actions(spark, folder))
 
 
 def write_session_table(spark: SparkSession, folder: str, target: str) -> None:
@@ -282,7 +296,7 @@ def write_session_table(spark: SparkSession, folder: str, target: str) -> None:
 
 def sessions_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """Every session with its action count, longest first, then by id."""
-    counts = (distinct_actions(read_actions(spark, folder))
+    counts = (site_actions(spark, folder)
               .groupBy("session_id").agg(F.count(F.lit(1)).alias("actions")))
     return sort_global(counts, [F.desc("actions"), F.asc("session_id")])
 
@@ -317,14 +331,14 @@ def _active_counts(rows: DataFrame, key: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users, distinct sessions and actions per UTC day of ``action_time``."""
-    d = (distinct_actions(read_actions(spark, folder))
+    d = (site_actions(spark, folder)
          .select(action_day().alias("day"), "user_id", "session_id").where(F.col("day").isNotNull()))
     return _active_counts(d, "day")
 
 
 def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users and sessions and actions per UTC hour of day of strictly valid action times."""
-    d = (distinct_actions(read_actions(spark, folder))
+    d = (site_actions(spark, folder)
          .where(strict_action_time().isNotNull())
          .select(F.substring("action_time", 12, 2).alias("hour"), "user_id", "session_id"))
     return _active_counts(d, "hour")
@@ -332,7 +346,7 @@ def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Rows filed in a later day's log than the day they happened, by file day and delay."""
-    d = distinct_actions(read_actions(spark, folder)).select(
+    d = site_actions(spark, folder).select(
         F.try_to_date(F.col("action_date"), "yyyy-MM-dd").alias("action_date"), action_day().alias("day"))
     lag = F.datediff("action_date", "day")
     return (d.where(lag > 0).groupBy("action_date", lag.cast("int").alias("lag_days"))
@@ -367,7 +381,7 @@ def search_keyword_top(spark: SparkSession, folder: str, n: int = 20) -> DataFra
     so the Python normalizer sees each distinct raw text once instead of every
     row; the normalized counts are then summed.
     """
-    searches = (distinct_actions(read_actions(spark, folder))
+    searches = (site_actions(spark, folder)
                 .where(F.col("search_keyword") != NO_LIST)
                 .groupBy("search_keyword").agg(F.count(F.lit(1)).alias("n")))
     normalized = (searches.select(_normalize_keyword("search_keyword").alias("keyword"), "n")

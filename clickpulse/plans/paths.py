@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.numeric import shortest_double_text
 from clickpulse.operators.positions import even_slices, number_rows
 from clickpulse.operators.transitions import transition_counts
-from clickpulse.plans.actions import distinct_actions, read_actions
+from clickpulse.plans.actions import read_actions, site_actions
 from clickpulse.session import work_root
 
 DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)
@@ -24,7 +24,7 @@ DEFAULT_PATH = (1, 2, 3, 4, 5, 6, 7)
 
 def path_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct action rows that have a page and a time: ``(session_id, action_time, page_id)``."""
-    return (distinct_actions(read_actions(spark, folder))
+    return (site_actions(spark, folder)
             .where(F.col("page_id").isNotNull() & F.col("action_time").isNotNull())
             .select("session_id", "action_time", "page_id"))
 

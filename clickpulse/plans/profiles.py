@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.relational import cogroup
-from clickpulse.plans.actions import distinct_actions, read_actions
+from clickpulse.plans.actions import read_actions, site_actions
 from clickpulse.sources.tables import read_table
 
 #: SQL name of the integer-mean aggregate.
@@ -148,7 +148,7 @@ def profile_tags_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct action rows per user."""
-    return (distinct_actions(read_actions(spark, folder)).groupBy("user_id")
+    return (site_actions(spark, folder).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("actions")))
 
 

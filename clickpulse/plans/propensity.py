@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.plans.actions import distinct_actions, read_actions, session_table
+from clickpulse.plans.actions import session_table, site_actions
 from clickpulse.session import work_root
 
 FEATURES = ["clicks", "orders", "actions", "pages", "duration_s"]
@@ -25,8 +25,11 @@ TRAIN_SHARE = 0.8
 
 
 def session_features(actions: DataFrame) -> DataFrame:
-    """Per-session features, ``label`` (1.0 when it holds a payment) and the split."""
-    s = session_table(distinct_actions(actions))
+    """Per-session features, ``label`` (1.0 when it holds a payment) and the split.
+
+    ``actions`` holds distinct action rows.
+    """
+    s = session_table(actions)
     bucket = F.pmod(F.xxhash64("session_id"), F.lit(1000))
     return s.select(
         "session_id",
@@ -59,5 +62,5 @@ def session_pay_propensity(spark: SparkSession, folder: str) -> DataFrame:
     # Training passes over the features many times; a reliable checkpoint
     # computes them once and survives a lost executor.
     work_root(spark)
-    features = session_features(read_actions(spark, folder)).checkpoint(eager=True)
+    features = session_features(site_actions(spark, folder)).checkpoint(eager=True)
     return score_sessions(fit_propensity(features), features)
