@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from clickpulse.session import new_work_dir
 
 #: Text handled at once by the array kernels; a longer single text goes alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 500
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def per_worker(key: str, make: Callable[[], object]) -> object:
     return getattr(kept, key)
 
 
-def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of rows as (rows, bytes, bounds): row ``i`` is ``bytes[bounds[i]:bounds[i + 1]]``.
 
     A null text is empty.  The bytes are views of the Arrow buffer, not copies.
@@ -54,8 +54,8 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[sli
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1
-        last = min(n, max(last, first + 1))
+        last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1
+        last = min(n, first + CHUNK_ROWS, max(last, first + 1))
         yield slice(first, last), raw[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 
