@@ -10,6 +10,8 @@ checkpointed data.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,11 +49,16 @@ def build_session(master: str | None = None, app_name: str = "clickpulse", **con
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; the job refuses to guess a
-    machine-local folder when it is unset.  The Spark context's checkpoint
-    folder is pointed at the same place so ``DataFrame.checkpoint`` works.
+    Read from ``spark.checkpoint.dir``.  If that is unset, a session that runs
+    in this one process gets a new temporary folder; on a cluster, where
+    executors could not see such a folder, the job refuses to guess.  The Spark
+    context's checkpoint folder is pointed at the same place so
+    ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="clickpulse-work-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder for checkpoints and job outputs")
