@@ -93,7 +93,7 @@ def describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                 key = mixed(key + column)
             keys.append(key.view(np.int64))
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n": pa.array(n, pa.int64()), "one": pa.array(ones, pa.int64()),
+            "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n": pa.array(n, pa.int64()), "one": pa.array(ones, pa.int64()),
             "two": pa.array(twos, pa.int64()), "sign": pa.array(signs, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
 
@@ -189,13 +189,13 @@ def exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles share at least ``percent`` of their union.
 
-    Returns for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id,
-    the smallest doc_id of its group, and kept, whether that is its own.  Texts without
+    Returns for each row of ``docs`` (doc_id, text): doc_id, text_hash, n_shingles,
+    component_id, the smallest doc_id of its group, and kept, whether that is its own.  Texts without
     words, null ones included, are linked with nothing.  Rows without an id group with
     others, but name a group only if no row in it has one.  Other columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = saved(docs.mapInArrow(lambda it: describe(it, width), "doc_id long, n long, one long, two long, sign binary, keys array<long>")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = saved(docs.mapInArrow(lambda it: describe(it, width), "doc_id long, text_hash long, n long, one long, two long, sign binary, keys array<long>")
                  .withColumn("row", F.monotonically_increasing_id()), "signatures")
     same = ["n", "one", "two"]
     nodes = saved(rows.where("n > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "sets")
@@ -238,7 +238,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     label = (linked.join(nodes, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
              .join(linked, "component").select("node", "component_id"))
     named = nodes.join(label, "node", "left").select(*same, F.coalesce("component_id", "least_id").alias("component_id"))
-    return (rows.select("doc_id", *same).join(named, same, "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
+    return (rows.select("doc_id", "text_hash", *same).join(named, same, "left")
+            .select("doc_id", "text_hash", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
