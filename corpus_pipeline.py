@@ -26,9 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    # Repeated rows have one id; the join has already brought them together.
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of")).distinct()
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    found = hashed.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_of")), "left_semi")
+    # Repeated rows have the same id and text.
+    return found.dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
