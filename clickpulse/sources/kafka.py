@@ -18,13 +18,13 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
 
     ``starting_offsets`` is Kafka's JSON offset map (``{"t":{"0":104}}``) or
     ``earliest``/``latest``; it only seeds the first run - afterwards the
-    query's checkpoint owns the progress.
+    query's checkpoint owns the progress.  The query fails if records it has not
+    read have expired, so a gap never goes unseen.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
-           .option("failOnDataLoss", "false")
            .load())
     return raw.select(
         "topic",

@@ -11,8 +11,13 @@ from clickpulse.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """Table ``name`` of ``folder`` with its declared schema; fails if a column is missing."""
+    path = table_path(folder, name)
+    # Parquet would fill a renamed or missing column with NULLs.
+    missing = set(TABLES[name].fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
