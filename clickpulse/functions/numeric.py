@@ -46,6 +46,26 @@ def decimal_text(c: Column | str) -> Column:
     return F.when(s == "-0", F.lit("0")).otherwise(s)
 
 
+@F.pandas_udf(T.StringType())
+def add_decimal_texts(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Exact sum of two plain decimal texts of any length, as the shortest plain text.
+
+    For values that are already one per key: decimal columns hold 38 digits only.
+    """
+    from decimal import Decimal, localcontext
+
+    def add(x: str | None, y: str | None) -> str | None:
+        if x is None or y is None:
+            return None
+        with localcontext() as exact:
+            exact.prec = len(x) + len(y) + 2
+            text = format(Decimal(x) + Decimal(y), "f")
+        text = text.rstrip("0").rstrip(".") if "." in text else text
+        return "0" if text in ("-0", "") else text
+
+    return pd.Series([add(x, y) for x, y in zip(a, b, strict=True)], dtype=object)
+
+
 def digits_to_bigint(c: Column | str) -> Column:
     """BIGINT of a run of ASCII digits; NULL for anything else or on overflow."""
     c = _col(c)

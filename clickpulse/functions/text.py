@@ -31,7 +31,9 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     pattern = literal_regex(sep)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    # Trimming takes time in proportion to the text; the pattern, for longer separators,
+    # looks again from each separator of a run.
+    stripped = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when((F.length(c) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -52,9 +52,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
 def zip_by_position(left: DataFrame, right: DataFrame, pos_col: str = "pos") -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right`` (both numbered).
 
-    An equi-join on the unique position: no key is hot, so the shuffle is even.
+    Fails if one side has more rows, as nothing would pair with them.  An
+    equi-join on the unique position: no key is hot, so the shuffle is even.
     """
-    return left.join(right, pos_col, "inner")
+    both = left.withColumn("_left", F.lit(True)).join(right.withColumn("_right", F.lit(True)), pos_col, "full")
+    alone = F.col("_left").isNull() | F.col("_right").isNull()
+    unequal = F.raise_error(F.lit("the two sides have different numbers of rows")).cast("boolean")
+    return both.where(F.when(alone, unequal).otherwise(F.lit(True))).drop("_left", "_right")
 
 
 def even_slices(numbered: DataFrame, k: int, total: Column, pos_col: str = "pos",
