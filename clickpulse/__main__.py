@@ -14,6 +14,9 @@ import sys
 
 
 def _value(text: str):
+    """A number, a list for a text with commas, or the text itself."""
+    if "," in text:
+        return [_value(item) for item in text.split(",")]
     for cast in (int, float):
         try:
             return cast(text)

@@ -51,18 +51,9 @@ def distinct_actions(raw: DataFrame) -> DataFrame:
     return raw.select(*ACTION_LOG_FIELDS).dropDuplicates()
 
 
-#: Session setting: ``true`` when the ``visit_actions`` input already holds no
-#: exact repeats (for example the table ``write_distinct_actions`` produces), so
-#: the analyses skip their own whole-row deduplication shuffle.
-DEDUPLICATED_CONF = "clickpulse.actions.deduplicated"
-
-
 def site_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct action rows of ``folder``: deduplicated here unless the input already is."""
-    raw = read_actions(spark, folder)
-    if spark.conf.get(DEDUPLICATED_CONF, "false").lower() == "true":
-        return raw.select(*ACTION_LOG_FIELDS)
-    return distinct_actions(raw)
+    """Distinct action rows of ``folder``."""
+    return distinct_actions(read_actions(spark, folder))
 
 
 def action_kind() -> Column:
@@ -141,9 +132,12 @@ def load_actions_table(spark: SparkSession, folder: str, target: str, quarantine
 
     Days present in this load replace their earlier partitions; other days
     are kept.  Quarantined rows land in their own table, partitioned the same
-    way.
+    way, with one row without a reason for each day of the load: it replaces the
+    rejects of an earlier load of a day that is clean now.
     """
-    good, bad = type_actions(read_actions(spark, folder))
+    raw = read_actions(spark, folder)
+    good, bad = type_actions(raw)
+    bad = bad.unionByName(raw.select("action_date").distinct(), allowMissingColumns=True)
     write_partitioned(good, target, "action_date")
     write_partitioned(bad, quarantine_target, "action_date")
 
@@ -154,7 +148,6 @@ def write_distinct_actions(spark: SparkSession, folder: str, target: str) -> Non
     A repeat is a whole-row copy, so it carries the same ``action_date``:
     deduplicating each day separately equals deduplicating everything, and a
     daily load can rewrite just its own days (dynamic partition overwrite).
-    Analyses over the written table need no further deduplication.
     """
     write_partitioned(site_actions(spark, folder), target, "action_date")
 
@@ -202,6 +195,8 @@ def hot_categories(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def hot_categories_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` hot categories; prints them to the console as well."""
     ranked = hot_categories(spark, folder, n)
+    # At most n rows, computed once for the console and the caller.
+    ranked = spark.createDataFrame(ranked.collect(), ranked.schema)
     preview(ranked, n)
     return ranked
 
@@ -214,35 +209,30 @@ def category_action_map(spark: SparkSession, folder: str) -> DataFrame:
         {"click": F.col("clicks"), "order": F.col("orders"), "pay": F.col("pays")}).alias("actions"))
 
 
-def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10, k: int = 10) -> DataFrame:
-    """For each of the top ``n`` categories, the ``k`` sessions that clicked it most.
+def _top_within_hot(actions: DataFrame, item: str, n: int, k: int) -> DataFrame:
+    """The ``k`` values of ``item`` most clicked in each of the top ``n`` categories.
 
-    The top list has at most ``n`` rows, so broadcasting it for the semi join
-    is bounded by the parameter, not by the data.
+    Mentions are counted once per category and item; both the ranking of the
+    categories and the items within them come from those counts.  The top list has
+    at most ``n`` rows, so its broadcast is bounded by the parameter, not by the data.
     """
-    actions = site_actions(spark, folder)
-    top = top_n(category_action_counts(actions), hot_order(), n).select("category_id")
-    clicks = (actions.where(F.col("click_category_id") != NO_CLICK)
-              .select(F.col("click_category_id").alias("category_id"), "session_id")
-              .join(F.broadcast(top), "category_id", "left_semi"))
-    counted = clicks.groupBy("category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
-    return top_k_per_group(counted, ["category_id"], [F.desc("clicks"), F.asc("session_id")], k)
+    counted = classify_actions(actions, item).groupBy("category_id", item).agg(
+        *[F.count_if(F.col("action") == kind).alias(f"{kind}s") for kind in ("click", "order", "pay")])
+    totals = counted.groupBy("category_id").agg(*[F.sum(c).alias(c) for c in ("clicks", "orders", "pays")])
+    top = top_n(totals, hot_order(), n).select("category_id")
+    clicked = counted.where("clicks > 0").join(F.broadcast(top), "category_id", "left_semi").select("category_id", item, "clicks")
+    return top_k_per_group(clicked, ["category_id"], [F.desc("clicks"), F.asc(item)], k)
 
 
-def category_product_top(spark: SparkSession, folder: str, n: int = 10, k: int = 3) -> DataFrame:
-    """For each of the top ``n`` categories, its ``k`` most clicked products (ties by product id).
+def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10, k: int = 10) -> DataFrame:
+    """For each of the top ``n`` categories, the ``k`` sessions that clicked it most."""
+    return _top_within_hot(site_actions(spark, folder), "session_id", n, k)
 
-    Like :func:`top_sessions_per_category`, the top list is bounded by ``n`` and
-    broadcast; products are counted with a partial aggregate and cut per
-    category with a partial group limit before the shuffle.
-    """
-    actions = site_actions(spark, folder)
-    top = top_n(category_action_counts(actions), hot_order(), n).select("category_id")
-    clicks = (actions.where(F.col("click_category_id") != NO_CLICK)
-              .select(F.col("click_category_id").alias("category_id"), F.col("click_product_id").alias("product_id"))
-              .join(F.broadcast(top), "category_id", "left_semi"))
-    counted = clicks.groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("clicks"))
-    return top_k_per_group(counted, ["category_id"], [F.desc("clicks"), F.asc("product_id")], k)
+
+def category_product_top(spark: SparkSession, folder: str, n: int = 10, k: int = 3) -> DataFrame:
+    """For each of the top ``n`` categories, its ``k`` most clicked products (ties by product id)."""
+    actions = site_actions(spark, folder).withColumnRenamed("click_product_id", "product_id")
+    return _top_within_hot(actions, "product_id", n, k)
 
 
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:

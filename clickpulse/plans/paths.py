@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numeric import shortest_double_text
+from clickpulse.operators.layout import checkpoint_table
 from clickpulse.operators.positions import even_slices, number_rows
 from clickpulse.operators.transitions import transition_counts
 from clickpulse.plans.actions import read_actions, site_actions
@@ -114,28 +115,26 @@ def session_funnel_depth(spark: SparkSession, folder: str, path: Sequence[int] =
     """How far along ``path`` each session got in order: the longest prefix of the
     path whose pages occur in the session in that order (not necessarily adjacent).
 
-    Step by step, each session keeps the position ``(action_time, page_id)`` of
-    the earliest row that completes the prefix so far; the next step takes the
-    earliest row on the next page after it.  Every step is a join of one page's
-    rows with one row per session and a ``min`` aggregate, so no session is
-    ever gathered in one place.  Sessions with path rows but no first page get
+    The rows on the path's pages are saved once.  One row per session then moves
+    along: it keeps its depth and the position ``(action_time, page_id)`` of the
+    earliest row that completes it, and each step looks for the earliest later row
+    on the next page.  No session is ever gathered in one place.  Sessions with path rows but no first page get
     depth 0.
     """
-    rows = path_rows(spark, folder).select("session_id", F.struct("action_time", "page_id").alias("at"),
-                                           "page_id")
-    sessions = rows.select("session_id").distinct()
-    reached = rows.where(F.col("page_id") == path[0]).groupBy("session_id").agg(F.min("at").alias("at"))
-    depths = reached.select("session_id", F.lit(1).alias("depth"))
-    for i, page in enumerate(path[1:], start=2):
-        nxt = (rows.where(F.col("page_id") == page).select("session_id", F.col("at").alias("_at"))
-               .join(reached, "session_id")
-               .where(F.col("_at") > F.col("at"))
-               .groupBy("session_id").agg(F.min("_at").alias("at")))
-        reached = nxt
-        depths = depths.unionByName(nxt.select("session_id", F.lit(i).alias("depth")))
-    best = depths.groupBy("session_id").agg(F.max("depth").alias("depth"))
-    return (sessions.join(best, "session_id", "left")
-            .select("session_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth")))
+    # Rows elsewhere only show that a session exists: one for each is enough.
+    on_path = F.when(F.col("page_id").isin(list(path)), F.col("page_id"))
+    rows = checkpoint_table(path_rows(spark, folder).select(
+        "session_id", on_path.alias("page_id"), F.when(on_path.isNotNull(), F.struct("action_time", "page_id")).alias("at")).distinct())
+    reached = rows.groupBy("session_id").agg(F.min(F.when(F.col("page_id") == path[0], F.col("at"))).alias("at"))
+    reached = reached.withColumn("depth", F.col("at").isNotNull().cast("int"))
+    for depth, page in enumerate(path[1:], start=1):
+        later = rows.where(F.col("page_id") == page).select("session_id", F.col("at").alias("_at"))
+        further = (F.col("depth") == depth) & (F.col("_at") > F.col("at"))
+        reached = (reached.join(later, "session_id", "left").groupBy("session_id", "depth", "at")
+                   .agg(F.min(F.when(further, F.col("_at"))).alias("_next"))
+                   .select("session_id", F.coalesce("_next", "at").alias("at"),
+                           (F.col("depth") + F.col("_next").isNotNull().cast("int")).alias("depth")))
+    return reached.select("session_id", "depth")
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -190,6 +189,8 @@ def page_rank(spark: SparkSession, folder: str, damping: float = 0.85, tol: floa
         x = nxt.select("page_id", "x")
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("page_id", (F.col("x") / total).alias("rank"))
 

@@ -41,8 +41,11 @@ def parse_profiles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbers and decimals become NULL, negatives are kept); ``name`` only when a
     string; ``tags`` as a list of strings, or a single string as a one-item list.
     """
-    v = F.try_parse_json("line")
-    parsed = lines.select("line_no", "line", v.alias("v"))
+    # The JSON parser stops behind the first value.  With the line as the first of two
+    # items, anything more in it shifts or hides the second.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"end of line"]')))
+    parsed = lines.select("line_no", "line", both.alias("both")).select("line_no", "line", F.when(
+        F.try_variant_get("both", "$[1]", "string") == "end of line", F.try_variant_get("both", "$[0]", "variant")).alias("v"))
     v = F.col("v")
     top = F.schema_of_variant(v)
     is_object = F.coalesce(top.startswith("OBJECT"), F.lit(False))
@@ -128,7 +131,8 @@ def profile_int_avg_age(spark: SparkSession, folder: str) -> DataFrame:
         WITH partial AS (
             SELECT sum(age) AS total, count(age) AS n
             FROM profiles
-            GROUP BY pmod(xxhash64(line_no), {INT_AVG_BUCKETS}))
+            GROUP BY pmod(xxhash64(line_no), {INT_AVG_BUCKETS})
+            UNION ALL SELECT CAST(NULL AS BIGINT), 0L)  -- so that there is a row without any profile
         SELECT {INT_AVG_NAME}(total, n) AS avg_age FROM partial""")
 
 

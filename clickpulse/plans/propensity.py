@@ -1,7 +1,7 @@
 """Payment propensity of sessions: a logistic regression on session behaviour.
 
-Each session is described by its clicks, orders, actions, distinct pages and
-duration; its label is whether it holds a payment.  The model is trained on
+Each session is described by its click and order rows alone: their numbers, distinct
+pages and time span.  Its label is whether it also holds a payment.  The model is trained on
 a deterministic 80% of sessions (by a hash of the session id) with Spark ML,
 whose optimizer aggregates gradients across the cluster, and every session is
 then scored.
@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.plans.actions import session_table, site_actions
+from clickpulse.plans.actions import action_kind, session_table, site_actions
 from clickpulse.session import work_root
 
 FEATURES = ["clicks", "orders", "actions", "pages", "duration_s"]
@@ -29,13 +29,15 @@ def session_features(actions: DataFrame) -> DataFrame:
 
     ``actions`` holds distinct action rows.
     """
-    s = session_table(actions)
     bucket = F.pmod(F.xxhash64("session_id"), F.lit(1000))
-    return s.select(
+    kind = action_kind()
+    # Payment rows must not leak into the inputs, so those are counted without them.
+    paid = actions.groupBy("session_id").agg((F.count_if(kind == "pay") > 0).cast("double").alias("label"))
+    inputs = session_table(actions.where(kind.isin("click", "order"))).select("session_id", *FEATURES)
+    return paid.join(inputs, "session_id", "left").select(
         "session_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES],
-        (F.col("pays") > 0).cast("double").alias("label"),
-        (bucket < int(TRAIN_SHARE * 1000)).alias("is_train"))
+        "label", (bucket < int(TRAIN_SHARE * 1000)).alias("is_train"))
 
 
 def fit_propensity(features: DataFrame) -> PipelineModel:

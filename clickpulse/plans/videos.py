@@ -180,8 +180,9 @@ def unknown_user_views(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_offsets(spark: SparkSession, folder: str, group_id: str = TRACKING_GROUP) -> DataFrame:
     """Records the consumer group has still to read, from its saved offsets."""
     starts = saved_starts(read_table(spark, folder, "consumer_offsets"), group_id)
-    records = distinct_records(read_topic(spark, folder))
-    return remaining_records(records, starts).select("topic", "kafka_partition", "kafka_offset", "record_value")
+    # What has been read already is dropped before its text would be shuffled.
+    remaining = remaining_records(read_topic(spark, folder), starts)
+    return distinct_records(remaining.select("topic", "kafka_partition", "kafka_offset", "record_value"))
 
 
 def unreadable_offsets(spark: SparkSession, folder: str, group_id: str = TRACKING_GROUP) -> DataFrame:

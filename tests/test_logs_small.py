@@ -195,12 +195,12 @@ def test_text_stream_and_json_lines(spark, scratch_dir):
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     run_to_end(q)
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["", "a,b", "c"]
-    # Made-up people records, one JSON object per line.
-    people = os.path.join(scratch_dir, "people")
-    os.makedirs(people)
-    with open(os.path.join(people, "p.json"), "w") as f:
-        f.write('{"name": "x", "age": 18}\n{"name": "y", "age": 40}\n{"name": "z", "age": 16}')
-    df = scan_json_lines(spark, people)
-    assert sorted(df.columns) == ["age", "name"]
-    from clickpulse.functions import int_mean
-    assert df.agg(int_mean("age")).first()[0] == 24
+    # Made-up sensor readings: a missing key, a number among texts, and a broken line.
+    readings = os.path.join(scratch_dir, "readings")
+    os.makedirs(readings)
+    with open(os.path.join(readings, "r.json"), "w") as f:
+        f.write('{"probe": "north", "level": 7}\n{"level": -2}\n{"probe": 5, "level": 3}\n{"probe": "cut o')
+    df = scan_json_lines(spark, readings)
+    assert {"level", "probe"} <= set(df.columns)
+    assert sorted((r.level, r.probe) for r in df.where("level is not null").select("level", "probe").fillna("", ["probe"]).collect()) == [
+        (-2, ""), (3, "5"), (7, "north")]
