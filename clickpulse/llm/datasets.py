@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel | None:
     """A model from four fifths of the labelled documents."""
     labels = table(spark, folder, "labels").where(id_share(5) != 0).where("toxic is not null").select("doc_id", "toxic")
-    return toxicity.train(table(spark, folder, "documents").select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id"))
+    return toxicity.train(table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,21 +94,24 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, features: int =
     return ToxicityModel(weights, float(w[-1]))
 
 
-def train(docs: DataFrame, sample_chars: int = 16_000_000) -> ToxicityModel | None:
-    """Learn from ``docs`` (doc_id, text, toxic 0 or 1); None unless both labels occur.
+def train(docs: DataFrame, labels: DataFrame, sample_chars: int = 16_000_000) -> ToxicityModel | None:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); None unless both labels occur.
 
     The model is fitted here to a sample of about ``sample_chars`` characters of whole
     documents, half for each label, chosen by a hash of their ids and weighted so that
     the labels count by their true shares.
     """
-    docs = docs.where("text is not null and toxic in (0, 1)")
-    sizes = {r.toxic: r for r in docs.groupBy("toxic").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
+    docs, labels = docs.where("text is not null").select("doc_id", "text"), labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    # Only lengths, and later only texts that may be in the sample, are joined.
+    sizes = {r.toxic: r for r in docs.select("doc_id", F.length("text").alias("n")).join(labels, "doc_id")
+             .groupBy("toxic").agg(F.sum("n").alias("chars")).collect()}
     if len(sizes) < 2:
         return None
     share = {k: min(1.0, sample_chars / 2 / max(1, r.chars)) for k, r in sizes.items()}
     chance = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
-    rows = sorted((r.doc_id or 0, r.text, r.toxic) for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < chance * (1 << 20))
-                  .select("doc_id", "text", "toxic").collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    likely = docs.where(place < max(share.values())).join(labels, "doc_id").where(place < chance)
+    rows = sorted((r.doc_id, r.text, r.toxic) for r in likely.select("doc_id", "text", "toxic").collect())
     toxic = np.array([r[2] == 1 for r in rows], bool)
     if toxic.all() or not toxic.any():
         return None

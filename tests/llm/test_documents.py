@@ -73,13 +73,13 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
             sentences[chance.randrange(len(sentences))] += f" {chance.choice(['vilewort', 'grobgrob'])} so"
         rows.append((i, ". ".join(sentences), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.where("doc_id < 300"))
+    model = toxicity.train(docs.where("doc_id < 300"), docs)
     found = toxicity.score(docs.where("doc_id >= 300"), model).collect()
     assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in found) >= 98
     assert all("vilewort" in s or "grobgrob" in s for r in found if r.toxic for s in r.toxic_sentences)
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert [r.toxicity for r in toxicity.score(empty, model).collect()] == [0, 0]
-    assert toxicity.train(docs.where("toxic = 0")) is None
+    assert toxicity.train(docs, docs.where("toxic = 0")) is None
 
 
 def test_shared_lines_deplete_documents(spark):
