@@ -3,6 +3,7 @@ Python workers, and text columns seen as one array of bytes."""
 
 from __future__ import annotations
 
+import gc
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame
 from clickpulse.session import new_work_dir
 
 #: Text handled at once by the array kernels; a longer single text goes alone.
-CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 500
+CHUNK_BYTES, CHUNK_ROWS = 1 << 17, 500
+
+#: Rows that Spark hands to a Python worker at once while a table is saved, so that few texts are in memory.
+BATCH_ROWS = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -24,7 +28,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     and a lost executor costs no more than the tasks it was running.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, rows = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(rows, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,6 +46,12 @@ def per_worker(key: str, make: Callable[[], object]) -> object:
     return getattr(kept, key)
 
 
+def free_worker() -> None:
+    """Drop what ``per_worker`` keeps, for tasks that need the memory and not those objects."""
+    if sys.modules.pop("_clickpulse_kept", None):
+        gc.collect()
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Runs of rows as (rows, bytes, bounds): row ``i`` is ``bytes[bounds[i]:bounds[i + 1]]``.
 

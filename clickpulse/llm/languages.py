@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import text_chunks
+from clickpulse.llm.common import free_worker, text_chunks
 
 #: Grams are hashed to this many numbers (a power of two).
 DIMENSIONS = 4096
@@ -87,6 +87,7 @@ def train(docs: DataFrame, sample: int = 3000, clusters: int = 4) -> LanguageMod
         return None
 
     def rarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         seen = np.zeros(DIMENSIONS, np.int64)
         for batch in batches:
             for _, raw, bounds in text_chunks(batch.column("text")):
@@ -136,6 +137,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     @F.pandas_udf("lang_pred string, lang_score double, lang_rejected boolean")
     def nearest(text):
         import pandas as pd
+        free_worker()
         model, out = LanguageModel(**shared.value), []
         for _, raw, bounds in text_chunks(pa.array(text, pa.string())):
             counts = gram_counts(raw, bounds)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import mixed, saved, span_hashes, text_chunks, word_spans
+from clickpulse.llm.common import free_worker, mixed, saved, span_hashes, text_chunks, word_spans
 from clickpulse.llm.components import components
 
 VALUES, DEPTH = 64, 4
@@ -79,6 +79,7 @@ def signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each document's number of shingles, the identity of its set, its signature and its key in each order."""
+    free_worker()
     seeds = mixed(np.arange(1, 3 * VALUES + 1, dtype=np.uint64)).astype(np.uint32).reshape(VALUES, 3) | np.uint32(1)
     for batch in batches:
         n, ones, twos, signs, keys = [], [], [], [], []

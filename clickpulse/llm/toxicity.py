@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import text_chunks
+from clickpulse.llm.common import free_worker, text_chunks
 
 #: Grams are hashed to this many numbers (a power of two).
 DIMENSIONS = 1 << 20
@@ -132,6 +132,7 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     @F.pandas_udf("toxicity double, toxic_sentences array<string>")
     def judge(text):
         import pandas as pd
+        free_worker()
         model, scores, found = ToxicityModel(**shared.value), [], []
         for _, raw, bounds in text_chunks(pa.array(text, pa.string())):
             starts = sentence_starts(raw, bounds)
