@@ -12,7 +12,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -326,6 +326,23 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return _active_counts(d, "day")
 
 
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each first active day are active again on each day after it.
+
+    A user's days are collected once, map-side first, so a hot user costs no more than
+    a few; repeated rows don't matter and need no deduplication.
+    """
+    days = (read_actions(spark, folder).select("user_id", action_day().alias("day"))
+            .where("user_id is not null and day is not null")
+            .groupBy("user_id").agg(F.collect_set("day").alias("days")))
+    counts = (days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    # All users of a cohort are active on its day 0.
+    everyone = F.first("users").over(Window.partitionBy("cohort_day").orderBy("day_no"))
+    return counts.withColumn("cohort_users", everyone).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
 def hourly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users and sessions and actions per UTC hour of day of strictly valid action times."""
     d = (site_actions(spark, folder)

@@ -185,6 +185,29 @@ def resume_from_offsets(spark: SparkSession, folder: str, group_id: str = TRACKI
     return distinct_records(remaining.select("topic", "kafka_partition", "kafka_offset", "record_value"))
 
 
+def consumer_start_offsets(spark: SparkSession, folder: str, new_group: str = "first-run") -> DataFrame:
+    """Where each consumer group starts reading each topic partition, and how many records it has left.
+
+    Without a readable saved offset, as for ``new_group``, that is the earliest record;
+    saved offsets outside the partition are moved to its nearer end.
+    """
+    position = ["topic", "kafka_partition"]
+    records = read_topic(spark, folder).select(*position, "kafka_offset").distinct()
+    ends = records.groupBy(*position).agg(F.min("kafka_offset").alias("earliest"), (F.max("kafka_offset") + 1).alias("end_offset"))
+    offsets = read_table(spark, folder, "consumer_offsets")
+    groups = offsets.select("group_id").union(spark.createDataFrame([(new_group,)], "group_id string")).distinct()
+    # Digits too many for a BIGINT are past any end.
+    saved = (offsets.where(F.col("offset_value").rlike(r"^[0-9]+\z")).dropDuplicates(["group_id", "topic_partition"])
+             .select("group_id", "topic_partition", F.coalesce(F.col("offset_value").try_cast("bigint"), F.lit(2 ** 63 - 1)).alias("saved")))
+    # One row for each group and partition, few next to the records.
+    each = ends.withColumn("topic_partition", F.concat_ws("^", "topic", "kafka_partition")).withColumn("_all", F.lit(1))
+    starts = (each.join(groups.withColumn("_all", F.lit(1)), "_all").join(saved, ["group_id", "topic_partition"], "left")
+              .select("group_id", *position, "end_offset", F.least("end_offset", F.greatest("earliest", "saved")).alias("start_offset")))
+    left = (records.join(starts, position).groupBy("group_id", *position, "start_offset", "end_offset")
+            .agg(F.count_if(F.col("kafka_offset") >= F.col("start_offset")).alias("remaining")))
+    return left.select("group_id", *position, "start_offset", "end_offset", "remaining")
+
+
 def unreadable_offsets(spark: SparkSession, folder: str, group_id: str = TRACKING_GROUP) -> DataFrame:
     """Partitions whose saved offset cannot be read; they restart at the earliest record."""
     starts = saved_starts(read_table(spark, folder, "consumer_offsets"), group_id)
