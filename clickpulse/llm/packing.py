@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import saved
-from clickpulse.llm.token_encoder import encoded, encoder_factory
+from clickpulse.llm.common import free_worker, saved
+from clickpulse.llm.token_encoder import KEPT_WORDS, encoded, encoder_factory
 
 SLOT_SCHEMA = "length int, first long, past long, per_sequence long, sequence long, at long"
 
@@ -154,15 +154,16 @@ def stream_cuts(at: int, n: int, stream: int, size: int) -> list[tuple[int, int,
     return out
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024, max_words: int = KEPT_WORDS) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text) into sequences of at most ``size`` tokens.
 
     Each text is encoded whole and followed by ``end_id``; a null text is empty, and
     repeated rows are packed each for itself.  Returns a row for each piece: doc_id,
     start (its document's tokens before it), length, doc_tokens, sequence_id, offset
     (its place there) and ids (little-endian, 32 bits).  Other columns are not read.
+    Each worker keeps the ids of up to ``max_words`` words.
     """
-    spark, make = docs.sparkSession, encoder_factory(docs.sparkSession, tokenizer_path)
+    spark, make = docs.sparkSession, encoder_factory(docs.sparkSession, tokenizer_path, max_words)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = make(), TaskContext.get().partitionId()
@@ -209,6 +210,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
                       (F.col("rank") - F.col("first")).alias("turn"), "per_sequence", "sequence", "at"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             out: list[tuple] = []
             for i in range(batch.num_rows):

@@ -23,6 +23,9 @@ from clickpulse.llm.common import per_worker
 #: Unicode white space, as the split pattern of byte-level tokenizers has it.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: Words whose ids a worker keeps.  They take some 100 MB; fewer cost time instead.
+KEPT_WORDS = 900_000
+
 
 class WordIds:
     """Encodes texts through the kept ids of their words.
@@ -32,7 +35,7 @@ class WordIds:
     with longer runs of white space, where a space may belong to what is before it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_words: int = 900_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_words: int):
         self.plain, self.max_words = encode, max_words
         self.after_space: dict[str, bytes] = {}
         # A space after white space, and before more of it or the end, belongs to a longer run.
@@ -55,7 +58,7 @@ class WordIds:
 class WordEncoder:
     """Encodes texts to little-endian ids of ``width`` bytes each."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, max_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -72,7 +75,7 @@ class WordEncoder:
         split = spec.get("pre_tokenizer") or {}
         by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                    and not split.get("add_prefix_space") and not spec.get("normalizer"))
-        self.encode = WordIds(self.many).encode if by_word else self.each
+        self.encode = WordIds(self.many, max_words).encode if by_word else self.each
 
     def each(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -101,15 +104,15 @@ def read_text_file(path: str) -> str:
         return file.read()
 
 
-def encoder_factory(spark: SparkSession, tokenizer_path: str):
+def encoder_factory(spark: SparkSession, tokenizer_path: str, max_words: int = KEPT_WORDS):
     """A function that gives a worker its encoder.
 
     The tokenizer's file is read here and sent to the executors (a few megabytes
     for any vocabulary), so they need no copy of it.
     """
     text = read_text_file(tokenizer_path)
-    shared, key = spark.sparkContext.broadcast(text), f"encoder_{zlib.crc32(text.encode()):08x}"
-    return lambda: per_worker(key, lambda: WordEncoder(shared.value))
+    shared, key = spark.sparkContext.broadcast(text), f"encoder_{zlib.crc32(text.encode()):08x}_{max_words}"
+    return lambda: per_worker(key, lambda: WordEncoder(shared.value, max_words))
 
 
 def encoded(texts: pa.Array, encoder: WordEncoder, chars: int = 1 << 20) -> Iterator[tuple[int, bytes]]:

@@ -35,7 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents, cut into pieces and packed into sequences of 1024."""
-    return packing.pack_documents(docs, datasets.tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    # After the earlier stages an executor has less memory to spare than in a session of its own.
+    return packing.pack_documents(docs, datasets.tokenizer_file("byte_bpe_50k.json"), end_id=0, max_words=200_000)
 
 
 STAGES = [("languages", keep_known_languages), ("toxicity", drop_toxic), ("near copies", drop_near_copies), ("packing", pack)]
