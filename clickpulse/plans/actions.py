@@ -23,7 +23,7 @@ from clickpulse.operators.ranking import ranked_top_n, sort_global, top_k_per_gr
 from clickpulse.sources.schemas import ACTION_LOG_FIELDS, VISIT_ACTIONS
 from clickpulse.sources.sinks import preview, write_partitioned
 from clickpulse.sources.tables import read_table
-from clickpulse.sources.text import scan_delimited
+from clickpulse.sources.text import scan_delimited, scan_text
 
 ID_SEP = ","
 NO_CLICK = "-1"
@@ -192,6 +192,11 @@ def hot_categories(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return rank_hot_categories(read_actions(spark, folder), n)
 
 
+def hot_categories_from_text(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The same ranking straight from ``_``-separated action log files in ``folder``."""
+    return rank_hot_categories(parse_action_lines(scan_text(spark, folder)), n)
+
+
 def hot_categories_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` hot categories; prints them to the console as well."""
     ranked = hot_categories(spark, folder, n)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from clickpulse.operators.relational import cogroup
 from clickpulse.plans.actions import read_actions, site_actions
 from clickpulse.sources.tables import read_table
+from clickpulse.sources.text import scan_text
 
 #: SQL name of the integer-mean aggregate.
 INT_AVG_NAME = "int_avg"
@@ -80,6 +81,12 @@ def profiles_load(spark: SparkSession, folder: str) -> DataFrame:
     return parse_profiles(read_table(spark, folder, "profile_json"))[0]
 
 
+def profiles_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed profiles from JSON-lines files in ``folder``; files have no line numbers."""
+    lines = scan_text(spark, folder).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    return parse_profiles(lines)[0].drop("line_no")
+
+
 def profiles_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Profile lines that are not valid JSON objects with an integer ``user_id``."""
     return parse_profiles(read_table(spark, folder, "profile_json"))[1]
