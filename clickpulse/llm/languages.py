@@ -70,6 +70,19 @@ def cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def trust(grams: np.ndarray) -> np.ndarray:
+    """How much of a long text's cosine to expect of texts with so many grams, since few grams say little."""
+    return np.sqrt(grams / 600).clip(0, 1)
+
+
+def unseen_cosines(x: np.ndarray, k: int) -> np.ndarray:
+    """Each vector's largest cosine with centroids of the half of ``x`` that it is not in."""
+    out = np.zeros(len(x))
+    for half in (0, 1):
+        out[half::2] = (x[half::2] @ cluster(x[1 - half::2], k).T).max(axis=1)
+    return out
+
+
 def padded(text: str = "text") -> Column:
     """The text between two spaces, so that its first and last letters also touch a word border."""
     return F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit("")), F.lit(" ")).alias("text")
@@ -79,7 +92,10 @@ def train(docs: DataFrame, sample: int = 3000, clusters: int = 4) -> LanguageMod
     """Learn from the labelled rows of ``docs`` (doc_id, text, lang); None if there are none.
 
     The grams' rarity comes from all of them.  The centroids come from about ``sample``
-    documents, as many for each language, chosen by a hash of their ids.
+    documents, as many for each language, chosen by a hash of their ids.  A language's
+    limit lies halfway between the cosines that nearly all of its own documents reach and
+    those that nearly all documents of the other languages stay below.  A single language
+    has no others to compare with, and its limit is half of what its own documents reach.
     """
     docs = docs.where("lang is not null and text is not null")
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -105,19 +121,25 @@ def train(docs: DataFrame, sample: int = 3000, clusters: int = 4) -> LanguageMod
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, raw, bounds in text_chunks(batch.column("text")):
-                x = unit(np.log1p(gram_counts(raw, bounds)) * weights).astype(np.float16)
-                yield pa.RecordBatch.from_pydict({"lang": batch.column("lang")[rows], "x": pa.array([v.tobytes() for v in x], pa.binary())})
-
-    rows = sorted(chosen.mapInArrow(vectors, "lang string, x binary").collect())
+                counts = gram_counts(raw, bounds)
+                x = unit(np.log1p(counts) * weights).astype(np.float16)
+                yield pa.RecordBatch.from_pydict({"lang": batch.column("lang")[rows], "x": pa.array([v.tobytes() for v in x], pa.binary()),
+                                                  "grams": pa.array(counts.sum(axis=1).astype(np.int64))})
+
+    rows = sorted(chosen.mapInArrow(vectors, "lang string, x binary, grams long").where("grams > 0").collect())
+    every = np.array([np.frombuffer(r.x, np.float16) for r in rows], np.float32)
+    langs, expected = np.array([r.lang for r in rows]), trust(np.array([r.grams for r in rows]))
     names, centroids, least = [], [], []
     for lang in sorted({r.lang for r in rows}):
-        x = np.array([np.frombuffer(r.x, np.float16) for r in rows if r.lang == lang], np.float64)
+        its = langs == lang
+        x = every[its].astype(np.float64)
         own = cluster(x, clusters)
-        near = (x @ own.T).max(axis=1)
         names += [lang] * len(own)
         centroids.append(own)
-        # Far below what nearly all documents of the language reach.
-        least += [0.5 * float(np.quantile(near, 0.02))] * len(own)
+        others = float(np.quantile((every[~its] @ own.T).max(axis=1) / expected[~its], 0.95)) if not its.all() else 0.0
+        # A single document doesn't show what others of its language reach.
+        reached = float(np.quantile(unseen_cosines(x, clusters) / expected[its], 0.05)) if len(x) > 1 else others
+        least += [(reached + others) / 2] * len(own)
     return LanguageModel(weights, np.concatenate(centroids), names, np.array(least)) if rows else None
 
 
@@ -144,9 +166,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             cosines = model.vectors(counts) @ model.centroids.T
             best = cosines.argmax(axis=1)
             score = cosines[np.arange(len(best)), best].clip(0, 1)
-            trust = np.sqrt(counts.sum(axis=1) / 600).clip(0, 1)
             out.append(pd.DataFrame({"lang_pred": [model.names[b] for b in best], "lang_score": score,
-                                     "lang_rejected": score < model.least[best] * trust}))
+                                     "lang_rejected": score < model.least[best] * trust(counts.sum(axis=1))}))
         return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "lang_score": [], "lang_rejected": []})
 
     found = docs.withColumn("_found", nearest(padded()))

@@ -65,6 +65,19 @@ def test_languages_of_held_out_texts(spark):
     assert languages.train(docs.limit(0)) is None and languages.identify(docs, None).count() == 240
 
 
+def test_a_language_without_labels_is_rejected(spark):
+    chance, rows = random.Random(7), []
+    for i in range(480):
+        lang = [*SOUNDS, "dd"][i % 4]
+        # The last language has a few words of its own among many like those of the others.
+        words = [w for s in SOUNDS.values() for w in text(chance, s, 50)] + text(chance, ["wy", "dro", "gwe", "ff"], 12)
+        rows.append((i, " ".join(words if lang == "dd" else text(chance, SOUNDS[lang], chance.choice([3, 150]))), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.train(docs.where("doc_id < 320 and lang <> 'dd'"))
+    found = languages.identify(docs.where("doc_id >= 320"), model).collect()
+    assert {r.doc_id for r in found if r.lang_rejected} == {r.doc_id for r in found if r.lang == "dd"}
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     chance, rows = random.Random(4), []
     for i in range(400):
