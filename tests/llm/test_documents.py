@@ -109,6 +109,14 @@ def test_shared_lines_deplete_documents(spark):
     assert not found[200].base_failed and found[202].base_failed and found[203].n_repeat_words == 120
 
 
+def test_a_line_is_shared_however_large_its_host_is(spark):
+    chance = random.Random(8)
+    menu = " ".join(text(chance, SOUNDS["aa"], 60))
+    rows = [(i, "h", (f"{menu}\n" if i < 11 else "") + f"page {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}") for i in range(1200)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("boilerplate_chars > 0").collect()
+    assert {r.doc_id for r in found} == set(range(11)) and not any(r.kept for r in found)
+
+
 def test_urls_by_rule_then_template(spark):
     urls = [f"http://A.site/shop/{i}" for i in range(40)] + [f"http://a.site/blog/{i}?q=/shop/" for i in range(40)]
     urls += [None, "", "no scheme/x", "x://", "http://b.a.site", "http://b.a.site/shop/x#/y"]
