@@ -191,15 +191,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """Groups of documents whose sets of ``width``-word shingles share at least ``percent`` of their union.
 
     Returns for each row of ``docs`` (doc_id, text): doc_id, text_hash, n_shingles,
-    component_id, the smallest doc_id of its group, and kept, whether that is its own.  Texts without
-    words, null ones included, are linked with nothing.  Rows without an id group with
-    others, but name a group only if no row in it has one.  Other columns are not read.
+    component_id, the smallest doc_id of its group, and kept, true for one row of each group:
+    the one with the smallest doc_id, then text_hash.  Texts without words, null ones
+    included, are linked with nothing, and kept.  Rows without an id group with others, but
+    name a group, and are kept, only if no row in it has one.  Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     rows = saved(docs.mapInArrow(lambda it: describe(it, width), "doc_id long, text_hash long, n long, one long, two long, sign binary, keys array<long>")
                  .withColumn("row", F.monotonically_increasing_id()), "signatures")
     same = ["n", "one", "two"]
-    nodes = saved(rows.where("n > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id")), "sets")
+    # Of equal rows, the row number names one.
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
+    nodes = saved(rows.where("n > 0").groupBy(*same).agg(F.min(first).alias("first")).withColumn("node", F.col("first.row")), "sets")
 
     # The forest: one row for each node and order, next to those with the longest common prefix.
     tree = F.col("tree") * DEPTH + DEPTH
@@ -211,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rough = components(forest.mapInArrow(lambda it: rough_links(it, alike), "a long, b long")).where("node >= 0")
 
     # Full sets of the nodes in rough groups, a block or two blocks of a group to a task.
-    members = saved(rough.join(nodes, "node").select("node", "component", "least_id", *same), "members")
+    members = saved(rough.join(nodes, "node").select("node", "component", "first.text_hash", *same), "members")
     groups = (members.groupBy("component").agg(F.count("*").alias("nodes"), F.sum("n").alias("size")).where("nodes > 1")
               .select("component", F.ceil(F.greatest(F.col("nodes") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
     blocked = members.join(groups, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -226,7 +229,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([s.tobytes() for s, ok in zip(found, right, strict=True) if ok], pa.binary())],
                                              ["node", "component", "blocks", "block", "shingles"])
 
-    full = (docs.join(blocked.select(F.col("least_id").alias("doc_id"), "node", "component", "blocks", "block", "n", "one").hint("shuffle_hash"), "doc_id")
+    # Ids may be missing or repeated, so texts are found by their hash, each text once.
+    texts = docs.groupBy("text_hash").agg(F.first("text").alias("text"))
+    full = (texts.join(blocked.select("text_hash", "node", "component", "blocks", "block", "n", "one").hint("shuffle_hash"), "text_hash")
             .select("node", "component", "blocks", "block", "n", "one", "text")
             .mapInArrow(sets, "node long, component long, blocks int, block int, shingles binary"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
@@ -236,10 +241,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = meeting.repartition("key").sortWithinPartitions("key").mapInArrow(lambda it: exact_links(it, percent), "a long, b long")
 
     linked = components(links)
-    label = (linked.join(nodes, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
-             .join(linked, "component").select("node", "component_id"))
-    named = nodes.join(label, "node", "left").select(*same, F.coalesce("component_id", "least_id").alias("component_id"))
-    return (rows.select("doc_id", "text_hash", *same).join(named, same, "left")
+    label = (linked.join(nodes, "node").groupBy("component").agg(F.min("first").alias("best"))
+             .join(linked, "component").select("node", "best"))
+    named = nodes.join(label, "node", "left").select(*same, F.coalesce("best", "first").alias("best"))
+    return (rows.select("doc_id", "text_hash", "row", *same).join(named, same, "left")
             .select("doc_id", "text_hash", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                    F.when(F.col("n") > 0, F.col("best.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(F.col("n") > 0, F.col("row") == F.col("best.row")).otherwise(True).alias("kept")))

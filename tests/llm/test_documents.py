@@ -41,6 +41,16 @@ def test_near_duplicates_match_every_pair(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_copies_without_ids_or_with_the_same(spark):
+    chance, rows = random.Random(9), []
+    for ids in ([None, None, None], [5, 5, 7], [None, 8, 8]):
+        words = text(chance, SOUNDS["aa"], 100)
+        rows += [(i, " ".join([*words[:-1], f"end{k}"])) for k, i in enumerate(ids)] + [(ids[-1], " ".join([*words[:-1], "end2"]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.component_id or 0, r.doc_id or 0) for r in found if r.kept) == [(0, 0), (5, 5), (8, 8)]
+    assert sorted(r.component_id or 0 for r in found) == [0] * 4 + [5] * 4 + [8] * 4
+
+
 def test_cut_regions_and_blocks_lose_no_link(spark, monkeypatch):
     chance = random.Random(2)
     words = text(chance, SOUNDS["bb"], 100)
