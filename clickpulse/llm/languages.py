@@ -148,12 +148,14 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     Only whole texts are read.  A text that is null or has no letter is ``und``, with
     score 0, and rejected.  The distance that a text may have grows as it gets shorter,
-    since few grams say little.  Columns that have one of the new names are replaced.
+    since few grams say little.  Without a model there is nothing to be far from, so
+    every text is ``und``, with score 0, and only those without a letter are rejected.
+    Columns that have one of the new names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score", "lang_rejected")
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_rejected": F.lit(True)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_rejected": ~lettered})
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("lang_pred string, lang_score double, lang_rejected boolean")

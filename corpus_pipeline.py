@@ -14,7 +14,10 @@ from clickpulse.llm.common import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in none of the languages that the labelled ones teach."""
+    """Drop documents in none of the languages that the labelled ones teach.
+
+    If no document is labelled, all that have a letter are kept.
+    """
     model = languages.train(docs.select("doc_id", "text", "lang"))
     return languages.identify(docs, model).where("not lang_rejected").select(*docs.columns)
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from clickpulse.llm import chat, datasets, languages, near_duplicates, quality, top_k, toxicity, url_filters
 
 SOUNDS = {"aa": ["lo", "mi", "ka", "ru"], "bb": ["sch", "tz", "ung", "kr"], "cc": ["eau", "oi", "èr", "qu"]}
@@ -88,6 +89,11 @@ def test_a_language_without_labels_is_rejected(spark):
     assert {r.doc_id for r in found if r.lang_rejected} == {r.doc_id for r in found if r.lang == "dd"}
 
 
+def test_a_corpus_without_labels_keeps_texts_with_letters(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "été", None), (3, "12 %", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     chance, rows = random.Random(4), []
     for i in range(400):
