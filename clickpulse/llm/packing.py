@@ -29,8 +29,12 @@ from clickpulse.llm.token_encoder import KEPT_WORDS, encoded, encoder_factory
 SLOT_SCHEMA = "length int, first long, past long, per_sequence long, sequence long, at long"
 
 
-def best_pattern(prices: np.ndarray, lengths: np.ndarray, size: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of items within ``size``, by dynamic programming."""
+def filled_best(prices: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each length, the most valuable set of items within ``size`` that holds it, as columns of item counts.
+
+    One dynamic program over all room sizes serves every length: what an item
+    leaves free is filled as well as that much room can be.
+    """
     worth, last = np.zeros(size + 1), np.full(size + 1, -1)
     fits = np.searchsorted(lengths, np.arange(size + 1), side="right")
     for room in range(1, size + 1):
@@ -40,72 +44,111 @@ def best_pattern(prices: np.ndarray, lengths: np.ndarray, size: int) -> tuple[fl
             best = int(with_item.argmax())
             if with_item[best] > worth[room] + 1e-12:
                 worth[room], last[room] = with_item[best], best
-    counts, room = np.zeros(len(lengths)), size
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            counts[last[room]] += 1
-            room -= lengths[last[room]]
-    return float(worth[size]), counts
+    # The next smaller room whose last item counts.
+    taken = np.maximum.accumulate(np.where(last >= 0, np.arange(size + 1), 0))
+    counts, columns = np.eye(len(lengths)), np.arange(len(lengths))
+    room = taken[size - lengths]
+    while (open_ := room > 0).any():
+        columns, room = columns[open_], room[open_]
+        item = last[room]
+        counts[item, columns] += 1
+        room = taken[room - lengths[item]]
+    return counts
 
 
-def first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> np.ndarray:
-    """A start for the linear program: fill a sequence with the longest items left, repeat until one length runs out.
+def first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns that meet the demand, and how often to use each (not whole times).
 
-    Column ``j`` is the pattern that uses up length ``j``; later ones do not hold that
-    length, so the columns are independent.
+    Fill a sequence with the longest items left, use it until one length runs out, repeat.
+    Column ``j`` is the pattern that uses up length ``j``.
     """
     m, left = len(lengths), demand.astype(float)
-    patterns = np.diag((size // lengths).astype(float))
+    patterns, uses = np.diag((size // lengths).astype(float)), np.zeros(m)
     while (there := np.flatnonzero(left > 0)).size:
         counts, room, k = np.zeros(m), size, len(there)
         while k := int(np.searchsorted(lengths[there[:k]], room, side="right")):
             item = there[k - 1]
-            counts[item] = min(room // lengths[item], max(1, left[item]))
+            counts[item] = int(min(room // lengths[item], max(1, left[item])))
             room -= int(counts[item]) * int(lengths[item])
-            counts[item] = int(counts[item])
             k -= 1
         ratio = np.where(counts > 0, left / np.where(counts > 0, counts, 1), np.inf)
         out = int(ratio.argmin())
         left -= ratio[out] * counts
         left[out] = 0
         left[left < 1e-9] = 0
-        patterns[:, out] = counts
-    return patterns
+        patterns[:, out], uses[out] = counts, ratio[out]
+    return patterns, uses
 
 
-def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int, gap: float = 0.01) -> list[tuple[np.ndarray, int]]:
-    """Patterns and how many whole times to use each, without exceeding any demand.
+def improved_patterns(pool: np.ndarray, lengths: np.ndarray, demand: np.ndarray, size: int, gap: float, rounds: int
+                      ) -> tuple[np.ndarray, np.ndarray]:
+    """Column generation: the linear program's patterns and uses, from the columns of ``pool`` and generated ones.
 
-    Stops within ``gap`` of the optimum: when no pattern is worth more than
-    ``1 + gap`` sequences, or the sequences are that full.
+    The simplex method starts from patterns of a single length, whose matrix is
+    diagonal, and its inverse is computed anew every 50 steps, so errors don't add up.
+    Columns are generated when those at hand save nothing more, at prices between the
+    program's own and plain length, which keeps them from swinging.  Ends within
+    ``gap`` of the optimum or after ``rounds`` generations.
     """
-    if not len(lengths):
-        return []
-    patterns = first_patterns(lengths, demand, size)
-    inverse = np.linalg.inv(patterns)
-    uses, least = np.maximum(inverse @ demand, 0), float(lengths @ demand) / size
-    while uses.sum() > (1 + gap) * least:
-        value, column = best_pattern(np.maximum(inverse.sum(axis=0), 0), lengths, size)
-        if value <= 1 + gap:
-            break
-        change = inverse @ column
-        rising = change > 1e-9
-        if not rising.any():
+    patterns = np.diag((size // lengths).astype(float))
+    bound, own, steps = float(lengths @ demand) / size, 0.3, 0
+    while True:
+        if steps % 50 == 0:
+            inverse = np.linalg.inv(patterns)
+            uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+            values = prices @ pool
+        if uses.sum() <= (1 + gap) * bound:
             break
+        if values.max() <= 1 + 1e-6:
+            if not rounds:
+                break
+            rounds -= 1
+            fair = np.maximum(own * prices + (1 - own) * lengths / size, 0)
+            pool = filled_best(fair, lengths, size)
+            # Prices under which no set of items is worth more than a sequence give a lower bound.
+            bound = max(bound, float(fair @ demand) / float((fair @ pool).max()))
+            values = prices @ pool
+            if values.max() <= 1 + 1e-6:
+                if own == 1:
+                    break
+                own = 1
+            continue
+        enters = int(values.argmax())
+        change = inverse @ pool[:, enters]
+        rising = change > 1e-7
         leaves = int(np.where(rising, uses / np.where(rising, change, 1), np.inf).argmin())
-        step = uses[leaves] / change[leaves]
-        uses -= step * change
+        step, row, saved_each = uses[leaves] / change[leaves], inverse[leaves] / change[leaves], values[enters] - 1
+        uses = np.maximum(uses - step * change, 0)
         uses[leaves] = step
-        row = inverse[leaves] / change[leaves]
         inverse -= np.outer(change, row)
         inverse[leaves] = row
-        patterns[:, leaves] = column
-    whole = np.floor(np.maximum(uses, 0) + 1e-6).astype(np.int64)
-    # Rounding errors must not ask for more items than there are.
-    while (over := patterns @ whole > demand).any():
-        whole[(patterns[over] > 0).any(axis=0) & (whole > 0)] -= 1
+        prices = prices - saved_each * row
+        values = values - saved_each * (row @ pool)
+        patterns[:, leaves] = pool[:, enters]
+        steps += 1
+    return patterns, uses
+
+
+def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int, gap: float = 0.001, rounds: int = 200
+                   ) -> list[tuple[np.ndarray, int]]:
+    """Patterns and how many whole times to use each, without exceeding any demand.
+
+    The sequences are at most ``1 + gap`` times as many as the optimum, before uses
+    are rounded down, unless ``rounds`` generations of columns were too few.  If the first
+    patterns are that good, no column can save more than the gap and none is generated.
+    """
+    if not len(lengths):
+        return []
+    patterns, uses = first_patterns(lengths, demand, size)
+    if uses.sum() * size > (1 + gap) * float(lengths @ demand):
+        better, fewer = improved_patterns(patterns, lengths, demand, size, gap, rounds)
+        if fewer.sum() < uses.sum():
+            patterns, uses = better, fewer
+    whole = np.floor(uses + 1e-6)
+    # Rounding errors must not ask for more items than there are: each pattern gives way by its scarcest length.
+    asked = patterns @ whole
+    share = np.where(asked > demand, demand / np.maximum(asked, 1), 1)
+    whole = np.floor(whole * np.where(patterns > 0, share[:, None], 1).min(axis=0) + 1e-9).astype(np.int64)
     return [(patterns[:, j].astype(np.int64), int(whole[j])) for j in np.flatnonzero(whole)]
 
 
@@ -118,7 +161,8 @@ def slots(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[list[tupl
     """
     rows, taken, sequence, stream = [], np.zeros(len(lengths), np.int64), 0, 0
     for pattern, times in solve_patterns(lengths, demand, size):
-        if size - int(pattern @ lengths) > size // 500:
+        # Emptier sequences would cost padding; their items are cut to fit instead.
+        if size - int(pattern @ lengths) > size // 100:
             continue
         at = 0
         for k in np.flatnonzero(pattern):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -82,6 +83,29 @@ def test_slots_cover_every_item_and_pad_little(lengths):
     assert used * 1024 + stream <= 1.002 * sum(lengths)
 
 
+def test_generated_patterns_beat_the_first_ones():
+    # Longest first puts a 27 with each 51; the optimum has 51 + 26 + 23 and 27 + 27 + 23 + 23.
+    for lengths, demand, size in (([23, 26, 27, 51], [1200, 600, 600, 600], 100), (range(250, 420), [100 + i % 7 for i in range(170)], 1024)):
+        lengths, demand = np.array(lengths), np.array(demand)
+        first, plan = packing.first_patterns(lengths, demand, size)[1].sum(), packing.solve_patterns(lengths, demand, size)
+        placed = sum(times * pattern for pattern, times in plan)
+        least = lengths @ demand / size
+        assert (placed <= demand).all() and all(pattern @ lengths <= size for pattern, _ in plan)
+        # What rounding left over counts as full sequences.
+        assert sum(times for _, times in plan) + (demand - placed) @ lengths / size < min(1.01 * least, 0.97 * first)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_plan_for_every_length_is_found_at_once(seed):
+    chance = np.random.default_rng(seed)
+    lengths, demand = np.unique(1 + chance.lognormal(6.4, 1, 40_000).astype(int) % 1023, return_counts=True)
+    start = time.process_time()
+    plan = packing.solve_patterns(lengths, demand, 1024)
+    assert time.process_time() - start < 20
+    assert sum(times for _, times in plan) * 1024 > 0.97 * lengths @ demand
+    assert (sum(times * pattern for pattern, times in plan) <= demand).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = new_work_dir(spark, "test-files")
