@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import byte_bpe, chat, languages, near_duplicates, packing, quality, token_files, top_k, toxicity, url_filters
+from clickpulse.llm import byte_bpe, chat, infilling, languages, manifest, near_duplicates, packing, piece_bpe, quality, token_files, top_k, toxicity, url_filters
 from clickpulse.session import new_work_dir, table_path
 
 
@@ -52,6 +52,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by the SentencePiece model and decode it again: number of ids, and digests of ids and text."""
+    coded = piece_bpe.encode_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles or more."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
@@ -144,3 +151,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = embeddings.where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     vectors = whole.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("v"))
     return top_k.top_k(vectors, vectors.where("id % 100 = 0"), 10).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, tried on copies of which a third are tampered with.
+
+    Documents are grouped by language.  A third of the ids get a copy whose text has
+    A to Z in lower case; ``verified`` tells whether the copy still leads to the root.
+    """
+    docs = table(spark, folder, "documents")
+    upper = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+
+    def digest(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaf, text = digest(F.col("text")), F.col("text")
+    copy = F.when((id_share(3) == 0) & text.rlike("[A-Z]"), digest(F.translate(text, upper, upper.lower()))).otherwise(F.col("leaf"))
+    leaves = docs.withColumn("leaf", leaf).select("doc_id", "lang", "leaf", copy.alias("copy"))
+    proofs = manifest.merkle_proofs(leaves, "lang", "doc_id", "leaf").withColumn("folded_root", manifest.folded("copy", "path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest("path").alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix at line ends, with digests of the example and of the text read back from it."""
+    examples = infilling.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"), seed=7)
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"))
