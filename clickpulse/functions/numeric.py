@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,24 +48,42 @@ def decimal_text(c: Column | str) -> Column:
     return F.when(s == "-0", F.lit("0")).otherwise(s)
 
 
+def exact_sums(rows: DataFrame, keys: Sequence[str], number: str, total: str) -> DataFrame:
+    """The exact sum of ``number`` for each key, as terms such as ``25E-2 3E10`` for :func:`sum_of_terms`.
+
+    Each finite number counts as its decimal text.  Numbers of like size are added as
+    whole multiples of a power of ten, which decimals hold exactly; few such sums, and
+    at most 65, are left for a key.
+    """
+    text = F.col(number).cast("string")
+    digits, exponent = F.substring_index(text, "E", 1), F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    last = exponent - F.when(digits.contains("."), F.length(F.substring_index(digits, ".", -1))).otherwise(0)
+    power = F.floor(last / 10).cast("int") * 10
+    units = F.replace(digits, F.lit("."), F.lit("")).cast("decimal(20,0)") * F.pow(F.lit(10.0), last - power).cast("decimal(10,0)")
+    alike = rows.select(*keys, power.alias("_power"), units.alias("_units")).groupBy(*keys, "_power").agg(F.sum("_units").alias("_units"))
+    term = F.concat(F.col("_units").cast("string"), F.lit("E"), F.col("_power").cast("string"))
+    return alike.groupBy(*keys).agg(F.concat_ws(" ", F.collect_list(term)).alias(total))
+
+
 @F.pandas_udf(T.StringType())
-def add_decimal_texts(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact sum of two plain decimal texts of any length, as the shortest plain text.
+def sum_of_terms(terms: pd.Series) -> pd.Series:
+    """Exact sum of decimal texts with spaces between them, as the shortest plain text.
 
     For values that are already one per key: decimal columns hold 38 digits only.
     """
     from decimal import Decimal, localcontext
 
-    def add(x: str | None, y: str | None) -> str | None:
-        if x is None or y is None:
+    def add(text: str | None) -> str | None:
+        if text is None:
             return None
         with localcontext() as exact:
-            exact.prec = len(x) + len(y) + 2
-            text = format(Decimal(x) + Decimal(y), "f")
-        text = text.rstrip("0").rstrip(".") if "." in text else text
-        return "0" if text in ("-0", "") else text
+            # Doubles span 632 decimal places.
+            exact.prec = len(text) + 700
+            total = format(sum(map(Decimal, text.split())), "f")
+        total = total.rstrip("0").rstrip(".") if "." in total else total
+        return "0" if total in ("-0", "") else total
 
-    return pd.Series([add(x, y) for x, y in zip(a, b, strict=True)], dtype=object)
+    return pd.Series([add(x) for x in terms], dtype=object)
 
 
 def digits_to_bigint(c: Column | str) -> Column:
