@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickpulse.plans import access, actions, ads, kv, paths, profiles, propensity, videos, words
+from clickpulse.plans import access, actions, ads, baskets, kv, paths, profiles, propensity, search, shop_log, videos, words
 from clickpulse.streaming import jobs as streams
 from clickpulse.streaming import viewing
 
-_MODULES = (actions, paths, ads, access, words, profiles, videos, kv, propensity, streams, viewing)
+_MODULES = (actions, baskets, search, shop_log, paths, ads, access, words, profiles, videos, kv, propensity, streams, viewing)
 
 #: Job name -> function of ``(spark, folder, **params)`` returning a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -383,7 +383,7 @@ def _normalize_keyword_batch(s: pd.Series) -> pd.Series:
 
 # Declared non-deterministic only so the optimizer keeps it where it is written:
 # above the per-raw-keyword aggregate, never pushed down to run once per row.
-_normalize_keyword = F.pandas_udf(_normalize_keyword_batch, T.StringType()).asNondeterministic()
+normalized_keyword = F.pandas_udf(_normalize_keyword_batch, T.StringType()).asNondeterministic()
 
 
 def search_keyword_top(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -396,7 +396,7 @@ def search_keyword_top(spark: SparkSession, folder: str, n: int = 20) -> DataFra
     searches = (site_actions(spark, folder)
                 .where(F.col("search_keyword") != NO_LIST)
                 .groupBy("search_keyword").agg(F.count(F.lit(1)).alias("n")))
-    normalized = (searches.select(_normalize_keyword("search_keyword").alias("keyword"), "n")
+    normalized = (searches.select(normalized_keyword("search_keyword").alias("keyword"), "n")
                   .where(F.col("keyword") != "")
                   .groupBy("keyword").agg(F.sum("n").alias("searches")))
     return ranked_top_n(normalized, [F.desc("searches"), F.asc("keyword")], n)
