@@ -88,6 +88,18 @@ def action_day() -> Column:
 
 # --------------------------------------------------------------------------- typing
 
+def _file_day() -> Column:
+    return F.try_to_date(F.col("action_date"), "yyyy-MM-dd")
+
+
+def action_fault() -> Column:
+    """Why a row can't be typed; NULL if it can."""
+    return (F.when(F.col("page_id").isNull(), F.lit("page_id missing"))
+            .when(F.col("action_time").isNull(), F.lit("action_time missing"))
+            .when(strict_action_time().isNull(), F.lit("action_time not yyyy-MM-dd HH:mm:ss"))
+            .when(_file_day().isNull(), F.lit("action_date not yyyy-MM-dd")))
+
+
 def type_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed actions and the quarantined rows (with ``reason``).
 
@@ -95,14 +107,8 @@ def type_actions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``action_date`` parse strictly are typed; the rest go to quarantine, so
     typed plus quarantined rows are exactly the distinct input rows.
     """
-    d = distinct_actions(raw)
-    ts = strict_action_time()
-    day = F.try_to_date(F.col("action_date"), "yyyy-MM-dd")
-    reason = (F.when(F.col("page_id").isNull(), F.lit("page_id missing"))
-              .when(F.col("action_time").isNull(), F.lit("action_time missing"))
-              .when(ts.isNull(), F.lit("action_time not yyyy-MM-dd HH:mm:ss"))
-              .when(day.isNull(), F.lit("action_date not yyyy-MM-dd")))
-    checked = d.withColumn("_reason", reason)
+    ts, day = strict_action_time(), _file_day()
+    checked = distinct_actions(raw).withColumn("_reason", action_fault())
     good = checked.where(F.col("_reason").isNull()).select(
         day.alias("action_date"),
         "user_id", "session_id", "page_id",

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clickpulse.operators.relational import cogroup
 from clickpulse.plans.actions import read_actions, site_actions
+from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.text import scan_text
 
@@ -34,14 +35,8 @@ def _type_of(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
-def parse_profiles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed profiles and quarantined lines (``line_no``, ``line``, ``reason``).
-
-    Valid: the line is one JSON object whose ``user_id`` is an integer number.
-    ``age`` and ``city_id`` are kept only when they are integer numbers (quoted
-    numbers and decimals become NULL, negatives are kept); ``name`` only when a
-    string; ``tags`` as a list of strings, or a single string as a one-item list.
-    """
+def checked_profiles(lines: DataFrame) -> DataFrame:
+    """``lines`` with the value ``v`` of each, and why it is no profile (``_reason``, NULL if it is one)."""
     # The JSON parser stops behind the first value.  With the line as the first of two
     # items, anything more in it shifts or hides the second.
     both = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"end of line"]')))
@@ -54,7 +49,18 @@ def parse_profiles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(v.isNull(), F.lit("not valid JSON"))
               .when(~is_object, F.lit("not a JSON object"))
               .when(~uid_ok, F.lit("user_id is not an integer")))
-    checked = parsed.withColumn("_reason", reason)
+    return parsed.withColumn("_reason", reason)
+
+
+def parse_profiles(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed profiles and quarantined lines (``line_no``, ``line``, ``reason``).
+
+    Valid: the line is one JSON object whose ``user_id`` is an integer number.
+    ``age`` and ``city_id`` are kept only when they are integer numbers (quoted
+    numbers and decimals become NULL, negatives are kept); ``name`` only when a
+    string; ``tags`` as a list of strings, or a single string as a one-item list.
+    """
+    checked, v = checked_profiles(lines), F.col("v")
 
     def integer(name: str) -> Column:
         return F.when(_type_of(v, name) == "BIGINT", F.variant_get(v, f"$.{name}", "bigint"))
@@ -87,6 +93,20 @@ def profiles_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return parse_profiles(lines)[0].drop("line_no")
 
 
+def profile_files_load(spark: SparkSession, folder: str, view: str = "profiles", invalid_target: str | None = None) -> DataFrame:
+    """Typed profiles from JSON-lines files in ``folder``, for SQL as the view ``view`` too.
+
+    LF, CR and CRLF end a line.  Equal lines give equal rows.  Invalid lines are written to
+    ``invalid_target`` with the reason.
+    """
+    lines = spark.read.text(folder).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    good, bad = parse_profiles(lines)
+    bad.select("line", "reason").write.mode("errorifexists").parquet(invalid_target or new_work_dir(spark, "invalid-profiles"))
+    profiles = good.drop("line_no")
+    profiles.createOrReplaceTempView(view)
+    return profiles
+
+
 def profiles_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Profile lines that are not valid JSON objects with an integer ``user_id``."""
     return parse_profiles(read_table(spark, folder, "profile_json"))[1]

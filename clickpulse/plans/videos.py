@@ -8,7 +8,7 @@ delivered more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numeric import digits_to_bigint, int_div, int_mean
@@ -43,6 +43,19 @@ def record_users(records: DataFrame) -> DataFrame:
     return records.withColumn("user_id", user).where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
 
 
+def _event_time(parts: Column) -> Column:
+    return parse_utc(F.get(parts, 0), ACTION_TIME_FORMAT)
+
+
+def record_fault() -> Column:
+    """Why a record is no valid view; NULL if it is one."""
+    parts = F.split(F.col("record_value"), FIELD_SEP, -1)
+    return (F.when(F.size(parts) < 9, F.lit("fewer than nine fields"))
+            .when(_event_time(parts).isNull(), F.lit("event time not yyyy-MM-dd HH:mm:ss"))
+            .when(F.get(parts, 2) == "", F.lit("empty user id"))
+            .when(F.get(parts, 8) == "", F.lit("empty video id")))
+
+
 def decode_views(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed view rows and quarantined records (position, value and reason).
 
@@ -51,13 +64,8 @@ def decode_views(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Works on batch and streaming frames.
     """
     parts = F.split(F.col("record_value"), FIELD_SEP, -1)
-    event = parse_utc(F.get(parts, 0), ACTION_TIME_FORMAT)
-    user, video = F.get(parts, 2), F.get(parts, 8)
-    reason = (F.when(F.size(parts) < 9, F.lit("fewer than nine fields"))
-              .when(event.isNull(), F.lit("event time not yyyy-MM-dd HH:mm:ss"))
-              .when(user == "", F.lit("empty user id"))
-              .when(video == "", F.lit("empty video id")))
-    checked = records.withColumn("_reason", reason)
+    event, user, video = _event_time(parts), F.get(parts, 2), F.get(parts, 8)
+    checked = records.withColumn("_reason", record_fault())
     good = checked.where(F.col("_reason").isNull()).select(
         "topic", "kafka_partition", "kafka_offset",
         ntz_as_utc("record_ts").alias("record_ts"),

@@ -1,6 +1,6 @@
-"""What the video stream says about each user: viewing sessions, and fields of the key-value store.
+"""What the video stream says about users: viewing sessions, fields of the key-value store, and audience sizes.
 
-Both jobs keep a merged table (see ``streaming.merged``), so late records, repeated
+Each job keeps a merged table (see ``streaming.merged``), so late records, repeated
 deliveries, restarts and batch sizes don't change the result.
 """
 
@@ -135,3 +135,40 @@ def user_state_refresh(spark: SparkSession, folder: str, workdir: str | None = N
     version = new_work_dir(spark, "user-state")
     write_user_state(spark, folder, f"{workdir}/totals", f"{version}/store", f"{version}/refused")
     return spark.read.parquet(f"{version}/store")
+
+
+# --------------------------------------------------------------------------- audience sizes
+
+#: Base-2 logarithm of a sketch's size: 64 KB a day, with a standard error of 0.4 %.
+SKETCH_LOG = 16
+
+
+def daily_users_table(path: str) -> MergedTable:
+    """A sketch of the distinct users of each event day."""
+    return MergedTable(path, "day date, users binary", ["day"], {"users": F.hll_union_agg("users")})
+
+
+def start_daily_users(topic: DataFrame, checkpoint: str, output: str, trigger: str | None = f"{BATCH_SECONDS} seconds") -> StreamingQuery:
+    """Keep one small summary of users for each event day.
+
+    A user counts once however often a record comes, so repeated deliveries need no state.
+    """
+    def sketches(views: DataFrame) -> DataFrame:
+        return views.groupBy("day").agg(F.hll_sketch_agg("user_id", SKETCH_LOG).alias("users"))
+
+    days = decode_views(topic)[0].select(F.to_date("date_id", "yyyyMMdd").alias("day"), "user_id")
+    return start_by_trigger(days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(daily_users_table(output).writer(sketches)), trigger)
+
+
+def read_uv_rollup(spark: SparkSession, output: str) -> DataFrame:
+    """Estimated distinct users of each week (from Monday) and month, from the daily summaries alone."""
+    periods = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("start_date")) for p in ("week", "month")]))
+    return (daily_users_table(output).read(spark).select(periods.alias("p"), "users").select("p.*", "users")
+            .groupBy("period", "start_date").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("users_est")))
+
+
+def uv_rollup(spark: SparkSession, folder: str, workdir: str | None = None) -> DataFrame:
+    """Estimated distinct video users for each week and month."""
+    workdir = workdir or new_work_dir(spark, "uv_rollup")
+    run_to_end(start_daily_users(read_table_stream(spark, folder, "video_topic"), f"{workdir}/checkpoint", f"{workdir}/days", trigger=None))
+    return read_uv_rollup(spark, f"{workdir}/days")
