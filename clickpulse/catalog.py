@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clickpulse.plans import (
-    access, actions, ads, audience, baskets, kv, paths, profiles, propensity, reconciliation, search, shop_log, videos, words)
+    access, actions, ads, audience, baskets, kv, paths, profiles, propensity, recommendations, reconciliation, search, shop_log,
+    videos, words)
 from clickpulse.streaming import jobs as streams
 from clickpulse.streaming import viewing
 
-_MODULES = (actions, baskets, search, shop_log, paths, ads, access, words, profiles, videos, audience, reconciliation, kv,
+_MODULES = (actions, baskets, search, shop_log, paths, ads, access, words, profiles, videos, audience, recommendations, reconciliation, kv,
             propensity, streams, viewing)
 
 #: Job name -> function of ``(spark, folder, **params)`` returning a DataFrame.

@@ -8,7 +8,7 @@ delivered more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.numeric import digits_to_bigint, int_div, int_mean
@@ -211,9 +211,27 @@ def consumer_start_offsets(spark: SparkSession, folder: str, new_group: str = "f
     each = ends.withColumn("topic_partition", F.concat_ws("^", "topic", "kafka_partition")).withColumn("_all", F.lit(1))
     starts = (each.join(groups.withColumn("_all", F.lit(1)), "_all").join(saved, ["group_id", "topic_partition"], "left")
               .select("group_id", *position, "end_offset", F.least("end_offset", F.greatest("earliest", "saved")).alias("start_offset")))
-    left = (records.join(starts, position).groupBy("group_id", *position, "start_offset", "end_offset")
-            .agg(F.count_if(F.col("kafka_offset") >= F.col("start_offset")).alias("remaining")))
-    return left.select("group_id", *position, "start_offset", "end_offset", "remaining")
+    counts = records_from(records, starts.select(*position, "start_offset").distinct())
+    return starts.join(counts, [*position, "start_offset"]).select("group_id", *position, "start_offset", "end_offset", "remaining")
+
+
+def records_from(records: DataFrame, starts: DataFrame, block: int = 1000) -> DataFrame:
+    """``starts`` (topic, kafka_partition, start_offset), each once, with ``remaining`` = its partition's records from there on.
+
+    Records are counted once for each block of offsets.  Only those of a block in which
+    a start lies are compared with it, so their number doesn't grow with the number of starts.
+    """
+    position, block_of = ["topic", "kafka_partition"], lambda c: F.floor(F.col(c) / block).alias("_block")
+    placed, within = starts.select("*", block_of("start_offset")), records.select("*", block_of("kafka_offset"))
+    inside = (within.join(placed, [*position, "_block"]).where("kafka_offset >= start_offset")
+              .groupBy(*position, "start_offset").agg(F.count("*").alias("_inside")))
+    blocks = (within.groupBy(*position, "_block").agg(F.count("*").alias("_n"))
+              .unionByName(placed.select(*position, "_block", F.lit(0).cast("long").alias("_n")))
+              .groupBy(*position, "_block").agg(F.sum("_n").alias("_n")))
+    later = Window.partitionBy(*position).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    behind = blocks.select(*position, "_block", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_behind"))
+    return (placed.join(behind, [*position, "_block"]).join(inside, [*position, "start_offset"], "left")
+            .select(*position, "start_offset", (F.col("_behind") + F.coalesce("_inside", F.lit(0))).alias("remaining")))
 
 
 def unreadable_offsets(spark: SparkSession, folder: str, group_id: str = TRACKING_GROUP) -> DataFrame:

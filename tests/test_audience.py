@@ -85,3 +85,11 @@ def test_a_file_read_again_counts_once(spark, scratch_dir):
         run_to_end(jobs.start_file_words(spark, f"{scratch_dir}/files", f"{scratch_dir}/{checkpoint}", f"{scratch_dir}/words", trigger=None))
     found = {(r.file[-14:-4], r.word): r.n for r in jobs.file_words_table(f"{scratch_dir}/words").read(spark).collect()}
     assert found == {("2024-03-01", "a"): 2, ("2024-03-01", "b"): 1, ("2024-03-01", ""): 1, ("2024-03-02", "a"): 1}
+
+
+def test_records_from_any_start(spark):
+    offsets = {0: [0, 1, 2, 5, 9, 10, 11, 40], 1: [3]}
+    records = spark.createDataFrame([("t", p, o) for p, found in offsets.items() for o in found], "topic string, kafka_partition int, kafka_offset long")
+    starts = spark.createDataFrame([("t", p, o) for p in offsets for o in range(45)], "topic string, kafka_partition int, start_offset long")
+    found = {(r.kafka_partition, r.start_offset): r.remaining for r in videos.records_from(records, starts, block=4).collect()}
+    assert found == {(p, o): sum(x >= o for x in offsets[p]) for p in offsets for o in range(45)}
