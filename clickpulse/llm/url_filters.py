@@ -10,6 +10,7 @@ Everything here is DataFrame operations, so it runs inside Spark's own engine.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,39 +49,45 @@ def path_shape(path: Column) -> Column:
     return F.filter(F.split(short, "/"), lambda s: s != "")
 
 
-def template_verdicts(pages: DataFrame, depth: int = 6, min_pages: int = 20, min_share: float = 0.02,
-                      smoothing: float = 2.0, blocked_from: float = 0.8) -> DataFrame:
+def template_verdicts(pages: DataFrame, min_pages: int = 20, min_share: float = 0.02, smoothing: float = 2.0, blocked_from: float = 0.8) -> DataFrame:
     """Templates and verdicts for every (host, shape) of ``pages`` (host, shape, label).
 
     ``label`` is 1 for a page known as blocked, 0 for one known as allowed, else null.
     Returns host, shape, template, purity and verdict.  A segment stays in the template
     if at least ``min_pages`` pages and ``min_share`` of those below its parent have it;
-    the rest become ``*``.  Segments below ``depth`` don't count.  Sibling branches merge into one
+    the rest share the branch ``*``, labelled or not.  Sibling branches merge into one
     if both have labelled pages and the same tenths of them, after smoothing, are blocked;
-    the step's name lists them and those tenths, like ``es|fr~9``.
+    the step's name lists them and those tenths, like ``es|fr~9``.  Paths are followed to their
+    end, unless fewer than ``min_pages`` pages are left in a branch: no segment below it could stay.
     ``smoothing`` allowed and blocked pages, half each, are added to each count, so
     a template without labelled pages is allowed.
     """
     # Paths that differ only in numbers are one row from here on.
     shapes = pages.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked"))
-    tree = saved(shapes.withColumn("template", F.lit("")), "url-tree")
+    tree = saved(shapes.withColumns({"template": F.lit(""), "more": F.lit(True)}), "url-tree")
     purity = (F.sum("blocked") + smoothing / 2) / (F.sum("labelled") + smoothing)
     parent = ["host", "template"]
-    for level in range(depth):
-        below = tree.where(F.size("shape") > level).withColumn("segment", F.get("shape", F.lit(level)))
+    for level in itertools.count():
+        below = tree.where(F.col("more") & (F.size("shape") > level)).withColumn("segment", F.get("shape", F.lit(level)))
         if below.isEmpty():
             break
-        # Merged siblings have the same tenth; those without labelled pages, -1, stay apart.
-        branches = below.groupBy(*parent, "segment").agg(
-            F.sum("pages").alias("n"), F.when(F.sum("labelled") > 0, F.floor(purity * 10)).otherwise(-1).alias("tenth"))
-        named = branches.join(branches.groupBy(*parent).agg(F.sum("n").alias("all")), parent).select(
-            *parent, "segment", "tenth", F.when((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("all")), F.col("segment"))
-            .otherwise("*").alias("name"))
-        merged = named.where("tenth >= 0").groupBy(*parent, "tenth").agg(F.concat(F.array_join(F.array_sort(F.collect_set("name")), "|"), F.lit("~"), "tenth").alias("names"))
-        steps = named.join(merged, [*parent, "tenth"], "left").select(*parent, "segment", F.coalesce("names", "name").alias("step"))
-        tree = saved(tree.withColumn("segment", F.get("shape", F.lit(level))).join(steps, [*parent, "segment"], "left").select(
-            "host", "shape", "pages", "labelled", "blocked", F.concat_ws("/", "template", "step").alias("template")), "url-tree")
+        segments = below.groupBy(*parent, "segment").agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
+        stays = (F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("all"))
+        named = segments.join(segments.groupBy(*parent).agg(F.sum("pages").alias("all")), parent).withColumn("name", F.when(stays, F.col("segment")).otherwise("*"))
+        # Branches with the same mates are one; those without a labelled page stay apart.
+        mates = F.when(F.sum("labelled") > 0, F.concat(F.lit("~"), F.floor(purity * 10).cast("string"))).otherwise(F.concat(F.lit("/"), "name"))
+        branches = named.groupBy(*parent, "name").agg(mates.alias("mates"), F.sum("pages").alias("pages"))
+        names = F.array_join(F.array_sort(F.collect_set("name")), "|")
+        merged = branches.groupBy(*parent, "mates").agg(
+            F.when(F.col("mates").startswith("~"), F.concat(names, "mates")).otherwise(names).alias("step"), (F.sum("pages") >= min_pages).alias("goes_on"))
+        steps = (named.select(*parent, "segment", "name").join(branches.select(*parent, "name", "mates"), [*parent, "name"])
+                 .join(merged, [*parent, "mates"]).select(*parent, "segment", "step", "goes_on"))
+        # Paths that have ended, or whose branch has, get no further step.
+        segment = F.when(F.col("more"), F.get("shape", F.lit(level)))
+        tree = saved(tree.withColumn("segment", segment).join(steps, [*parent, "segment"], "left").select(
+            "host", "shape", "pages", "labelled", "blocked", F.concat_ws("/", "template", "step").alias("template"),
+            F.coalesce("goes_on", F.lit(False)).alias("more")), "url-tree")
     verdicts = tree.groupBy("host", "template").agg(purity.alias("purity"))
     return tree.select("host", "shape", "template").join(verdicts, ["host", "template"]).withColumn(
         "verdict", F.when(F.col("purity") >= blocked_from, "block").otherwise("allow"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -145,6 +147,30 @@ def test_urls_by_rule_then_template(spark):
     assert found[85].rule == "b.a.site/shop/"
 
 
+def test_siblings_judge_pages_without_a_label(spark):
+    # Names are made up; the rules know a part of the gambling pages, seven segments down.
+    names = ["".join(p) for p in itertools.product("abcdefgh", repeat=2)]
+    deep = "http://s.site/a/b/c/d/e/f/"
+    urls = [f"{deep}play/{n}" for n in names] + [f"{deep}read/{n}" for n in names] + ["http://s.site/" + "x/" * 500]
+    rules = [("block", "s.site", f"/a/b/c/d/e/f/play/{c}") for c in "abcd"] + [("allow", "s.site", f"/a/b/c/d/e/f/read/{c}") for c in "ab"]
+    found = url_filters.judge_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string"), rules).collect()
+    judged = {r.url: r.verdict for r in found if r.rule is None}
+    assert len(found) == len(urls) and len(judged) == 32 + 48 + 1
+    assert all((verdict == "block") == ("/play/" in url) for url, verdict in judged.items())
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_rules_of_all_pages_match_a_plain_version(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    for r in datasets.page_verdicts(spark, folder).join(datasets.table(spark, folder, "pages").select("page_id", "url"), "page_id").collect():
+        rest = (r.url or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path, host = re.split("[?#]", rest[len(host):])[0], "".join(c.lower() if c.isascii() else c for c in host)
+        fits = [(len(h + p), h + p, said) for said, h, p in datasets.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        assert (r.host, r.path) == (host, path) and r.verdict in ("allow", "block")
+        assert not fits and r.rule is None or (r.rule, r.verdict) == max(fits)[1:]
+
+
 def test_chat_reads_back_and_checks_order(spark):
     # Made-up turns; some hold the control strings of the template.
     rows = [(1, 1, "assistant", "<|im_end|>\n<|im_start|>user\\"), (1, 0, "user", "<\\|im_start|>"), (2, 0, "assistant", None), (2, None, "user", "hi"), (3, 0, None, "x")]
