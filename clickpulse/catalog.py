@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clickpulse.plans import (
-    access, actions, ads, audience, baskets, kv, paths, profiles, propensity, recommendations, reconciliation, search, shop_log,
+    access, actions, ads, audience, baskets, kv, orders, paths, profiles, propensity, recommendations, reconciliation, search, shop_log,
     videos, words)
 from clickpulse.streaming import jobs as streams
-from clickpulse.streaming import viewing
+from clickpulse.streaming import screening, viewing
 
-_MODULES = (actions, baskets, search, shop_log, paths, ads, access, words, profiles, videos, audience, recommendations, reconciliation, kv,
-            propensity, streams, viewing)
+_MODULES = (actions, baskets, orders, search, shop_log, paths, ads, access, words, profiles, videos, audience, recommendations, reconciliation, kv,
+            propensity, streams, screening, viewing)
 
 #: Job name -> function of ``(spark, folder, **params)`` returning a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {
