@@ -80,43 +80,54 @@ def first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[
     return patterns, uses
 
 
-def improved_patterns(pool: np.ndarray, lengths: np.ndarray, demand: np.ndarray, size: int, gap: float, rounds: int
+def improved_patterns(pool: np.ndarray, lengths: np.ndarray, demand: np.ndarray, size: int, gap: float
                       ) -> tuple[np.ndarray, np.ndarray]:
     """Column generation: the linear program's patterns and uses, from the columns of ``pool`` and generated ones.
 
     The simplex method starts from patterns of a single length, whose matrix is
-    diagonal, and its inverse is computed anew every 50 steps, so errors don't add up.
+    diagonal, and its inverse is computed anew every 50 steps, so errors don't add up.  If
+    the matrix turns out singular all the same, the patterns of the last sound one are the result.
     Columns are generated when those at hand save nothing more, at prices between the
     program's own and plain length, which keeps them from swinging.  Ends within
-    ``gap`` of the optimum or after ``rounds`` generations.
+    ``gap`` of the optimum, or when 100 steps save less than a tenth of it.
     """
     patterns = np.diag((size // lengths).astype(float))
-    bound, own, steps = float(lengths @ demand) / size, 0.3, 0
+    bound, steps, sound = float(lengths @ demand) / size, 0, None
     while True:
         if steps % 50 == 0:
-            inverse = np.linalg.inv(patterns)
-            uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-            values = prices @ pool
+            try:
+                inverse = np.linalg.inv(patterns)
+            except np.linalg.LinAlgError:
+                return sound
+            uses = inverse @ demand
+            if uses.min() < -1e-6 * demand.max():
+                return sound
+            uses, prices = np.maximum(uses, 0), inverse.sum(axis=0)
+            if steps % 100 == 0:
+                if steps and uses.sum() > (1 - gap / 10) * before:
+                    return patterns, uses
+                before = uses.sum()
+            values, sound = prices @ pool, (patterns.copy(), uses)
         if uses.sum() <= (1 + gap) * bound:
-            break
+            return patterns, uses
         if values.max() <= 1 + 1e-6:
-            if not rounds:
-                break
-            rounds -= 1
-            fair = np.maximum(own * prices + (1 - own) * lengths / size, 0)
-            pool = filled_best(fair, lengths, size)
-            # Prices under which no set of items is worth more than a sequence give a lower bound.
-            bound = max(bound, float(fair @ demand) / float((fair @ pool).max()))
-            values = prices @ pool
-            if values.max() <= 1 + 1e-6:
-                if own == 1:
+            for own in (0.3, 1):
+                fair = np.maximum(own * prices + (1 - own) * lengths / size, 0)
+                pool = filled_best(fair, lengths, size)
+                # Prices under which no set of items is worth more than a sequence give a lower bound.
+                bound = max(bound, float(fair @ demand) / float((fair @ pool).max()))
+                values = prices @ pool
+                if values.max() > 1 + 1e-6:
                     break
-                own = 1
-            continue
+            else:
+                return patterns, uses
         enters = int(values.argmax())
         change = inverse @ pool[:, enters]
-        rising = change > 1e-7
-        leaves = int(np.where(rising, uses / np.where(rising, change, 1), np.inf).argmin())
+        if change.max() <= 1e-6:
+            return sound
+        ratio = np.where(change > 1e-6, uses / np.where(change > 1e-6, change, 1), np.inf)
+        # Of those that run out first, the one with the largest change keeps the matrix far from singular.
+        leaves = int(np.where(ratio <= ratio.min() + 1e-9, change, 0).argmax())
         step, row, saved_each = uses[leaves] / change[leaves], inverse[leaves] / change[leaves], values[enters] - 1
         uses = np.maximum(uses - step * change, 0)
         uses[leaves] = step
@@ -126,22 +137,21 @@ def improved_patterns(pool: np.ndarray, lengths: np.ndarray, demand: np.ndarray,
         values = values - saved_each * (row @ pool)
         patterns[:, leaves] = pool[:, enters]
         steps += 1
-    return patterns, uses
 
 
-def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int, gap: float = 0.001, rounds: int = 200
+def solve_patterns(lengths: np.ndarray, demand: np.ndarray, size: int, gap: float = 0.001
                    ) -> list[tuple[np.ndarray, int]]:
     """Patterns and how many whole times to use each, without exceeding any demand.
 
     The sequences are at most ``1 + gap`` times as many as the optimum, before uses
-    are rounded down, unless ``rounds`` generations of columns were too few.  If the first
+    are rounded down, unless the program all but stood still before.  If the first
     patterns are that good, no column can save more than the gap and none is generated.
     """
     if not len(lengths):
         return []
     patterns, uses = first_patterns(lengths, demand, size)
     if uses.sum() * size > (1 + gap) * float(lengths @ demand):
-        better, fewer = improved_patterns(patterns, lengths, demand, size, gap, rounds)
+        better, fewer = improved_patterns(patterns, lengths, demand, size, gap)
         if fewer.sum() < uses.sum():
             patterns, uses = better, fewer
     whole = np.floor(uses + 1e-6)
