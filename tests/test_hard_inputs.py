@@ -91,10 +91,12 @@ def test_every_refused_increment_is_reported_and_no_digit_lost(spark):
     log = [("hincrbyfloat", "text", None, 1.0), ("hset", "text", "5", None), ("hincrbyfloat", "text", None, 0.25),
            ("hset", "text", "word", None), ("hincrbyfloat", "text", None, 2.0), ("hdel", "text", None, None),
            ("hincrbyfloat", "text", None, 3.5), ("hincrbyfloat", "long", None, 0.25), ("hincrbyfloat", "gone", None, 1.0),
-           ("hincrbyfloat", "new", None, 1e30)]
+           ("hincrbyfloat", "new", None, 1e30), ("hincrbyfloat", "new", None, 1 / 3), ("hincrbyfloat", "new", None, 0.1 + 0.2),
+           ("hincrbyfloat", "new", None, float("nan")), ("hincrbyfloat", "new", None, float("inf")), ("hincrbyfloat", "tiny", None, -5e-324)]
     changes = spark.createDataFrame([(i, op, "k", f, v, d) for i, (op, f, v, d) in enumerate(log)], KV_CHANGES)
     new, refused = apply_changes(state, changes)
-    assert {r.seq: r.reason.split()[0] for r in refused.collect()} == {0: "increment", 4: "increment", 8: "increment", 9: "malformed"}
+    assert {r.seq: r.reason.split()[0] for r in refused.collect()} == {0: "increment", 4: "increment", 8: "increment", 12: "malformed", 13: "malformed"}
     total = "123456789012345678901234567890123456789012345.3734567890123456"
-    assert {r.field: r.value for r in new.collect()} == {"text": "3.5", "long": total, "gone": "n/a"}
+    assert {r.field: r.value for r in new.collect()} == {
+        "text": "3.5", "long": total, "gone": "n/a", "new": "1000000000000000000000000000000.63333333333333334", "tiny": f"-0.{'0' * 323}49"}
     assert {r.field: r.value for r in increment_fields(state, changes.where("field = 'long'")).collect()}["long"] == total
