@@ -12,7 +12,9 @@ the connected components of the links.
    so that no pair is lost.  Comparing signatures leaves rough groups.
 3. Within each rough group links are confirmed on the full sets.  A group is searched
    from document to document, so it gives as many links as it has nodes, not pairs.
-   Large groups are split into blocks, and every two blocks meet in one task.
+   A large group is first dealt into blocks twice over, which joins nearly all that
+   belongs together.  Only what is still apart from the group's largest part then meets
+   all of the group, block by block.
 
 A pair right at a limit of 0.8 goes unseen in all 16 orders with a chance of 2 in
 10,000, at 0.85 of 1 in 100,000, and a group breaks only if each link across goes.
@@ -21,11 +23,11 @@ A pair right at a limit of 0.8 goes unseen in all 16 orders with a chance of 2 i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import free_worker, mixed, saved, span_hashes, text_chunks, word_spans
@@ -187,6 +189,63 @@ def exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def confirmed_links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links, confirmed on full sets, between ``nodes`` (node, id, hash, n, one, keys) that share one of their keys."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # repeated rows have the same id and text
+        for batch in batches:
+            rows, found = [], []
+            known = zip(*(batch.column(c).to_pylist() for c in ("node", "n", "one")), strict=True)
+            for row, ((node, n, one), s) in enumerate(zip(known, shingle_sets(batch.column("text"), width), strict=True)):
+                if node not in seen and len(s) == n and int(s.sum(dtype=np.uint64).view(np.int64)) == one:
+                    seen.add(node)
+                    rows.append(row)
+                    found.append(s.tobytes())
+            taken = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_pydict({"node": batch.column("node").take(taken), "keys": batch.column("keys").take(taken),
+                                              "shingles": pa.array(found, pa.binary())})
+
+    same_row = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    full = (docs.join(nodes.hint("shuffle_hash"), same_row).select("node", "n", "one", "keys", "text")
+            .mapInArrow(sets, "node long, keys array<long>, shingles binary"))
+    return (full.select(F.explode("keys").alias("key"), "node", "shingles").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(lambda it: exact_links(it, percent), "a long, b long"))
+
+
+def blocks(which: str = "true") -> Column:
+    """Into how many blocks a group's nodes go, by their number and the size of their sets."""
+    return F.ceil(F.greatest(F.expr(f"count_if({which})") / BLOCK, F.expr(f"sum(if({which}, n, 0))") / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of(count: Column, deal: Column) -> Column:
+    return F.pmod(F.xxhash64("node", deal), count).cast("int")
+
+
+def still_apart(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """The nodes of large groups that aren't yet one component, with ``keys`` by which the unlinked ones meet all others.
+
+    ``apart`` nodes are those outside their group's largest part.  Only they are copied for
+    each block of that part; a node of that part is copied for each block of apart ones.
+    """
+    parts = (groups.where("blocks > 1").join(linked.select("node", F.col("component").alias("part")), "node", "left")
+             .withColumn("part", F.coalesce("part", "node")))
+    largest = (parts.groupBy("component", "part").agg(F.count("*").alias("size"))
+               .groupBy("component").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    split = parts.join(largest, "component").withColumn("apart", F.col("part") != F.col("main"))
+    counts = split.groupBy("component").agg(blocks("apart").alias("few"), blocks("not apart").alias("many"))
+    own = block_of(F.when(F.col("apart"), F.col("few")).otherwise(F.col("many")), F.lit(0))
+
+    def each(count: str, key: Callable[[Column], tuple[Column, Column, Column]]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda other: F.xxhash64("component", *key(other)))
+
+    with_main = each("many", lambda other: (F.lit("main"), F.col("own"), other))
+    with_apart = each("few", lambda other: (F.lit("apart"), F.least("own", other), F.greatest("own", other)))
+    from_main = each("few", lambda other: (F.lit("main"), other, F.col("own")))
+    return (split.join(counts, "component").withColumn("own", own)
+            .withColumn("keys", F.when(F.col("apart"), F.concat(with_main, with_apart)).otherwise(from_main))
+            .select("node", "id", "hash", "n", "one", "keys"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles share at least ``percent`` of their union.
 
@@ -213,34 +272,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     alike = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / VALUES)
     rough = components(forest.mapInArrow(lambda it: rough_links(it, alike), "a long, b long")).where("node >= 0")
 
-    # Full sets of the nodes in rough groups, a block or two blocks of a group to a task.
-    members = saved(rough.join(nodes, "node").select("node", "component", "first.text_hash", *same), "members")
-    groups = (members.groupBy("component").agg(F.count("*").alias("nodes"), F.sum("n").alias("size")).where("nodes > 1")
-              .select("component", F.ceil(F.greatest(F.col("nodes") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
-    blocked = members.join(groups, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column("text"), width))
-            right = [len(s) == n and int(s.sum(dtype=np.uint64).view(np.int64)) == one
-                     for s, n, one in zip(found, batch.column("n").to_pylist(), batch.column("one").to_pylist(), strict=True)]
-            keep = pa.array(right, pa.bool_())
-            rest = batch.select(["node", "component", "blocks", "block"]).filter(keep)
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([s.tobytes() for s, ok in zip(found, right, strict=True) if ok], pa.binary())],
-                                             ["node", "component", "blocks", "block", "shingles"])
-
-    # Ids may be missing or repeated, so texts are found by their hash, each text once.
-    texts = docs.groupBy("text_hash").agg(F.first("text").alias("text"))
-    full = (texts.join(blocked.select("text_hash", "node", "component", "blocks", "block", "n", "one").hint("shuffle_hash"), "text_hash")
-            .select("node", "component", "blocks", "block", "n", "one", "text")
-            .mapInArrow(sets, "node long, component long, blocks int, block int, shingles binary"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block"))))
-    meeting = (full.withColumn("other", other)
-               .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "node", "shingles"))
-    links = meeting.repartition("key").sortWithinPartitions("key").mapInArrow(lambda it: exact_links(it, percent), "a long, b long")
-
-    linked = components(links)
+    # Links confirmed within blocks, then between what they leave apart.
+    members = saved(rough.join(nodes, "node").select("node", "component", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"), "n", "one"),
+                    "members")
+    groups = members.join(members.groupBy("component").agg(F.count("*").alias("nodes"), blocks().alias("blocks")).where("nodes > 1"), "component")
+    deals = F.transform(F.sequence(F.lit(1), F.least("blocks", F.lit(2))),
+                        lambda deal: F.xxhash64("component", deal, block_of(F.col("blocks"), deal)))
+    linked = components(confirmed_links(docs, groups.withColumn("keys", deals), width, percent))
+    apart = saved(still_apart(groups, linked), "apart")
+    if not apart.isEmpty():
+        linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed_links(docs, apart, width, percent)))
     label = (linked.join(nodes, "node").groupBy("component").agg(F.min("first").alias("best"))
              .join(linked, "component").select("node", "best"))
     named = nodes.join(label, "node", "left").select(*same, F.coalesce("best", "first").alias("best"))

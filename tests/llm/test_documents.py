@@ -20,6 +20,18 @@ def text(chance: random.Random, sounds: list[str], words: int = 60) -> list[str]
     return ["".join(chance.choices(sounds, k=chance.randint(2, 6))) for _ in range(words)]
 
 
+def groups_by_every_pair(rows: list[tuple]) -> dict[int | None, tuple[int, int]]:
+    """Each document's number of five-word shingles and the smallest id of its group."""
+    sets = {i: (lambda w: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set())((t or "").lower().split()) for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if sets[a] and a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
 def test_near_duplicates_match_every_pair(spark):
     chance, rows = random.Random(1), [(900, None), (901, ""), (902, " \n"), (903, "one"), (904, "ONE"), (905, "one two"), (None, "lost row")]
     for group in range(12):
@@ -33,14 +45,7 @@ def test_near_duplicates_match_every_pair(spark):
     docs = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], "doc_id long, text string, n int, component int")
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
 
-    sets = {i: (lambda w: {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set())((t or "").lower().split()) for i, t in rows}
-    group = {i: i for i in sets}
-    for a in sets:
-        for b in sets:
-            if sets[a] and a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
-                low, high = sorted((group[a], group[b]))
-                group = {i: low if g == high else g for i, g in group.items()}
-    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == groups_by_every_pair(rows)
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -64,6 +69,26 @@ def test_cut_regions_and_blocks_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_large_groups_whose_blocks_leave_parts_apart(spark, monkeypatch):
+    """Each text is like the next few only, so blocks dealt at random miss links that the last comparison must find."""
+    chance, rows = random.Random(6), []
+    for _ in range(2):
+        words = text(chance, SOUNDS["cc"], 160)
+        for k in range(45):
+            if k != 20:
+                rows.append((len(rows), " ".join(words)))
+            for at in range(3 * k, 3 * k + (3 if k < 30 else 30)):
+                words[at % 160] = f"new{k}"
+    monkeypatch.setattr(near_duplicates, "REGION", 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    unlinked = []
+    monkeypatch.setattr(near_duplicates, "still_apart", lambda *a, real=near_duplicates.still_apart: unlinked.append(real(*a)) or unlinked[0])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == groups_by_every_pair(rows)
+    assert unlinked[0].count() > 0
+
+
 def test_languages_of_held_out_texts(spark):
     chance = random.Random(3)
     rows = [(i, " ".join(text(chance, SOUNDS[lang])), lang) for i in range(240) for lang in [list(SOUNDS)[i % 3]]]
