@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import saved
 
 #: Bins that a pass splits a range of scores into, and vectors compared at once.
-BINS, QUERY_BLOCK, VECTOR_BLOCK = 1024, 2048, 16384
+BINS, QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192, 16384
 
 
 def matrix(vectors: pd.Series, size: int) -> np.ndarray:
@@ -35,15 +35,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both hold id (long) and v (array of long).  Returns query_id, rank (from 1), id and
     score; ties go to the smaller id, and a query never finds its own id.  Vectors of
-    different lengths are compared as if the shorter went on with zeros.  An id that
-    occurs more than once stands for its first vector in order.  Inner products must
-    stay below 2**53, where doubles are exact; larger ones raise an error.
+    different lengths are compared as if the shorter went on with zeros.  Every row of
+    ``vectors`` can be found, also where several share an id; a query whose id occurs more
+    than once asks for its first vector in order.  Rows without an id or a vector take no
+    part.  Inner products must stay below 2**53, where doubles are exact; larger ones raise
+    an error.
     """
-
-    def one(df: DataFrame) -> DataFrame:
-        return df.where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v"))
-
-    vectors, queries = saved(one(vectors), "vectors"), saved(one(queries), "queries")
+    present = "id is not null and v is not null"
+    vectors = saved(vectors.where(present).select("id", "v", F.monotonically_increasing_id().alias("row")), "vectors")
+    queries = saved(queries.where(present).groupBy("id").agg(F.min("v").alias("v")), "queries")
     # By the Cauchy-Schwarz inequality, no score is further from 0 than this.
     square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     about = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("size"), F.max(square).alias("most")).first()
@@ -56,15 +56,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         raise ValueError("inner products may exceed 2**53")
     parts, blocks = -(-about.n // VECTOR_BLOCK), -(-asked.n // QUERY_BLOCK)
 
-    def spread(n: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    def spread(key: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
 
     # Each block of queries meets each part of the vectors once.
-    all_vectors = vectors.withColumn("part", spread(parts)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    all_vectors = vectors.select("id", "v", spread("row", parts).alias("part")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     ranges = queries.select("id", "v", F.lit(-bound).cast("long").alias("low"), F.lit(k).cast("long").alias("wanted"))
 
     def met(ranges: DataFrame, work, result: str) -> DataFrame:
-        asked = ranges.withColumn("block", spread(blocks)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        asked = ranges.withColumn("block", spread("id", blocks)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         return asked.groupBy("block", "part").cogroup(all_vectors.groupBy("block", "part")).applyInPandas(work, result)
 
     def scored(asked: pd.DataFrame, found: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:

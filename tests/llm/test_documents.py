@@ -211,11 +211,12 @@ def test_chat_reads_back_and_checks_order(spark):
 def test_top_k_with_ties_equals_a_full_sort(spark, n):
     chance = np.random.default_rng(6)
     vectors = [(i, chance.integers(-3, 4, 4).tolist()) for i in range(n)]
+    vectors += [(i, chance.integers(-3, 4, 4).tolist()) for i in range(n) if i % 7 in (1, 2)]  # rows that share an id
     df = spark.createDataFrame([*vectors, (None, [1]), (5000, None)], "id long, v array<long>")
     got = {}
     for r in sorted(top_k.top_k(df, df.where("id % 7 = 0"), 6).collect()):
         got.setdefault(r.query_id, []).append((r.id, r.score))
-    for i, v in vectors[::7]:
+    for i, v in vectors[:n:7]:
         scores = sorted((-int(np.dot(v, w)), j) for j, w in vectors if j != i)[:6]
         assert got.get(i, []) == [(j, -s) for s, j in scores]
 
