@@ -4,16 +4,17 @@ Matrix factorisation for implicit feedback (alternating least squares, Spark ML)
 users and videos vectors whose product says how well they match.  Popularity has a say too:
 how much taste counts beside it is settled on views held out from the training, so where
 users show no taste of their own, everyone gets the most popular videos.  A user's best unseen
-videos are found in blocks: each block of videos is scored for a block of users as one matrix
-product, and only each user's best few of a block go on.
+videos are found in blocks: a block of videos is scored for a block of users as one matrix
+product, the most promising videos first, until no other video can be among the user's best.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from clickpulse.plans.videos import views
 
 #: Videos and users that are scored together.
 VIDEO_BLOCK, USER_BLOCK = 4096, 1024
+#: Blocks of videos that users meet at once; each takes half a megabyte.
+MOST_BLOCKS = 16
 #: Length of the learned vectors.
 RANK = 16
 
@@ -42,38 +45,76 @@ def train_factors(counts: DataFrame, rank: int, steps: int = 10, seed: int = 7)
     return model.userFactors, model.itemFactors
 
 
+def score_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best unseen videos of a block for each user of a block; of equal ones the first."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            users, user_features, places, videos, video_features, seen_by, seen = (
+                np.zeros(0, np.int64) if not c[i].is_valid else c[i].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+            scores = user_features.reshape(len(users), -1) @ video_features.reshape(len(videos), -1).T
+            scores[np.searchsorted(users, seen_by), np.searchsorted(places, seen)] = -np.inf
+            n = min(k, len(videos))
+            least = np.partition(scores, len(videos) - n, axis=1)[:, len(videos) - n, None]
+            chosen, equal = scores > least, scores == least
+            chosen |= equal & (np.cumsum(equal, axis=1) <= n - chosen.sum(1, keepdims=True))
+            u, v = np.nonzero(chosen & (scores > -np.inf))
+            yield pa.RecordBatch.from_arrays([pa.array(users[u], pa.int32()), pa.array(places[v], pa.int64()), pa.array(videos[v], pa.int32()),
+                                              pa.array(scores[u, v], pa.float64())], ["user_id_no", "place", "video_id_no", "score"])
+
+
 def best_unseen(users: DataFrame, videos: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """(user_id_no, video_id_no, score, rank): each user's ``k`` best videos that aren't in ``seen``.
 
-    Every video is scored for every user.  A block of users meets a block of videos with
-    the views between the two, so that seen videos drop out before the best are taken.
+    Both have vectors ``features``, the last number of a user's being 1.  Videos come in
+    order of what they can score at most: the last number of their vector, plus its length
+    without that number times the user's.  A user is done once no later video can beat
+    the ``k`` found, so that few users meet more than the first blocks.
     """
-    user_blocks = users.select(F.floor(F.col("id") / USER_BLOCK).cast("int").alias("ub"), F.col("id").alias("user_id_no"), "features")
-    video_blocks = videos.select(F.floor(F.col("id") / VIDEO_BLOCK).cast("int").alias("vb"), F.col("id").alias("video_id_no"), "features")
-    packed_users = user_blocks.groupBy("ub").agg(F.collect_list(F.struct("user_id_no", "features")).alias("us"))
-    packed_videos = video_blocks.groupBy("vb").agg(F.collect_list(F.struct("video_id_no", "features")).alias("vs"))
-    known = seen.groupBy(F.floor(F.col("user_id_no") / USER_BLOCK).cast("int").alias("ub"), F.floor(F.col("video_id_no") / VIDEO_BLOCK).cast("int").alias("vb")) \
-        .agg(F.collect_list(F.struct("user_id_no", "video_id_no")).alias("seen"))
-    # A row for each two blocks: every user is to be matched with every video.
-    last = videos.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] // VIDEO_BLOCK
-    meet = (packed_users.withColumn("vb", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(packed_videos, "vb")
-            .join(known, ["ub", "vb"], "left"))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for us, vs, pairs in zip(batch["us"], batch["vs"], batch["seen"], strict=True):
-                u_no, v_no = np.array([u["user_id_no"] for u in us]), np.array([v["video_id_no"] for v in vs])
-                scores = np.array([u["features"] for u in us]) @ np.array([v["features"] for v in vs]).T
-                u_at, v_at = {n: i for i, n in enumerate(u_no.tolist())}, {n: i for i, n in enumerate(v_no.tolist())}
-                for pair in pairs if pairs is not None else ():
-                    scores[u_at[pair["user_id_no"]], v_at[pair["video_id_no"]]] = -np.inf
-                order = np.lexsort((np.broadcast_to(v_no, scores.shape), -scores), axis=1)[:, :k]
-                best = np.take_along_axis(scores, order, 1)
-                kept = np.isfinite(best)
-                yield pd.DataFrame({"user_id_no": np.repeat(u_no, kept.sum(1)), "video_id_no": v_no[order][kept], "score": best[kept].astype(float)})
-
-    found = meet.select("us", "vs", "seen").mapInPandas(score, "user_id_no int, video_id_no int, score double")
-    return top_k_per_group(found, ["user_id_no"], [F.desc("score"), F.asc("video_id_no")], k)
+    strength = F.sqrt(F.aggregate(F.slice("features", 1, F.size("features") - 1), F.lit(0.0), lambda total, x: total + x * x))
+    ordered = number_rows(videos.select("id", "features", strength.alias("strength"), F.element_at("features", -1).alias("base")),
+                          [F.desc(F.col("strength") + F.col("base")), F.asc("id")], "place")
+    ordered = checkpoint_table(ordered.withColumn("vb", F.floor(F.col("place") / VIDEO_BLOCK).cast("int")))
+    limits = ordered.groupBy("vb").agg(F.max("strength").alias("strength"), F.max("base").alias("base")).orderBy("vb").collect()
+    views = checkpoint_table(seen.join(ordered.select(F.col("id").alias("video_id_no"), "place", "vb"), "video_id_no").select("user_id_no", "place", "vb"))
+    waiting = checkpoint_table(users.select(F.col("id").alias("user_id_no"), "features", strength.alias("reach")))
+    conf, rows = users.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    best, done, first, size = None, [], 0, 1
+    while first < len(limits):
+        last = min(first + size, len(limits))
+        # Users are dealt out anew, so that the blocks stay full when few are left.
+        block = F.pmod(F.hash("user_id_no"), F.lit(-(-waiting.count() // USER_BLOCK) or 1)).alias("ub")
+        packed_users = waiting.groupBy(block).agg(F.array_sort(F.collect_list(F.struct("user_id_no", "features"))).alias("us"))
+        packed_videos = ordered.where(F.col("vb").between(first, last - 1)).groupBy("vb").agg(F.array_sort(F.collect_list(F.struct("place", "id", "features"))).alias("vs"))
+        known = (views.where(F.col("vb").between(first, last - 1)).join(waiting.select("user_id_no"), "user_id_no", "left_semi")
+                 .groupBy(block, "vb").agg(F.collect_list("user_id_no").alias("seen_by"), F.collect_list("place").alias("seen")))
+        meet = (packed_users.withColumn("vb", F.explode(F.sequence(F.lit(first), F.lit(last - 1)))).join(known, ["ub", "vb"], "left")
+                .join(F.broadcast(packed_videos), "vb"))
+        found = meet.select(F.col("us.user_id_no").alias("users"), F.flatten("us.features").alias("user_features"), F.col("vs.place").alias("places"),
+                            F.col("vs.id").alias("videos"), F.flatten("vs.features").alias("video_features"), "seen_by", "seen") \
+            .mapInArrow(partial(score_blocks, k=k), "user_id_no int, place long, video_id_no int, score double")
+        if best is not None:
+            found = found.unionByName(best.join(waiting.select("user_id_no"), "user_id_no", "left_semi").drop("rank"))
+        # Each row holds two blocks, so a Python worker gets few at once.
+        before = conf.get(rows)
+        conf.set(rows, MOST_BLOCKS)
+        try:
+            best = checkpoint_table(top_k_per_group(found, ["user_id_no"], [F.desc("score"), F.asc("place")], k))
+        finally:
+            conf.set(rows, before)
+        first, size = last, min(2 * size, MOST_BLOCKS)
+        if first == len(limits):
+            done.append(best)
+            break
+        # The small factor covers rounding.
+        later = F.col("reach") * max(x.strength for x in limits[first:]) * (1 + 1e-9) + max(x.base for x in limits[first:])
+        least = best.where(F.col("rank") == k).select("user_id_no", F.col("score").alias("least"))
+        waiting = checkpoint_table(waiting.join(least, "user_id_no", "left").where(F.col("least").isNull() | (later > F.col("least"))).drop("least"))
+        done.append(best.join(waiting.select("user_id_no"), "user_id_no", "left_anti"))
+        if waiting.isEmpty():
+            break
+    if not done:
+        return users.sparkSession.createDataFrame([], "user_id_no int, video_id_no int, score double, rank int")
+    return reduce(DataFrame.unionByName, done).select("user_id_no", "video_id_no", "score", "rank")
 
 
 def weighted(factors: DataFrame, popularity: DataFrame, taste: float) -> DataFrame:
