@@ -160,6 +160,22 @@ def test_a_line_is_shared_however_large_its_host_is(spark):
     assert {r.doc_id for r in found} == set(range(11)) and not any(r.kept for r in found)
 
 
+def test_rules_judge_the_text_without_shared_lines(spark):
+    chance = random.Random(9)
+
+    def words(n: int) -> str:
+        return " ".join("".join(chance.choices("abcdefgh", k=8)) for _ in range(n))
+
+    menu = words(30)
+    own = [words(45 if i < 6 else 60) for i in range(12)]
+    rows = [(i, "h", f"{x}\n{menu.upper()}\né{chr(97 + i)}") for i, x in enumerate(own)] + [(20, "other", f"{own[0]}\n{menu}"), (21, "h", None)]
+    found = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert [found[i].rest for i in (*range(12), 20, 21)] == [*(f"{x}\né{chr(97 + i)}" for i, x in enumerate(own)), rows[12][2], ""]
+    # 75 words in all are enough, but not the 46 that are left.
+    assert [i for i, r in found.items() if r.base_failed] == [21]
+    assert sorted(i for i, r in found.items() if r.kept) == [*range(6, 12), 20]
+
+
 def test_urls_by_rule_then_template(spark):
     urls = [f"http://A.site/shop/{i}" for i in range(40)] + [f"http://a.site/blog/{i}?q=/shop/" for i in range(40)]
     urls += [None, "", "no scheme/x", "x://", "http://b.a.site", "http://b.a.site/shop/x#/y"]
