@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickpulse.llm import byte_bpe, packing, token_files
+from clickpulse.llm import byte_bpe, packing, token_encoder, token_files
 from clickpulse.session import new_work_dir
 
 JSON, RANKS = (os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
@@ -46,6 +46,34 @@ def test_token_files_give_back_every_document_in_order(spark, docs):
     assert [r.start for r in rows] == [0, *np.cumsum([len(r.ids) // 4 for r in rows])[:-1]]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return token_encoder.WordEncoder(token_encoder.read_text_file(JSON), max_words=500)
+
+
+def test_texts_of_any_characters_are_encoded_as_by_the_library(encoder):
+    chance = random.Random(5)
+    parts = ["a", "the", "word", " ", " ", " ", "\n", "'s", "'", "12", ".", "é", "я", "日", "٠", "²", "\xa0", "\u3000", "\u2009", "“", "\t",
+             "\0", "\1", "𝐀", "_", "ª", "<|endoftext|>", "\r", "\x85", "\x1c"]
+    for _ in range(300):
+        texts = ["".join(chance.choices(parts, k=chance.choice([0, 1, 2, 12]))) for _ in range(40)]
+        assert encoder.encode(texts) == encoder.each(texts)
+
+
+def test_letters_are_never_split(encoder):
+    split, pieces = encoder.tokenizer.pre_tokenizer.pre_tokenize_str, token_encoder.certain_pieces()
+    letters = "".join(c for c in map(chr, range(1 << 16)) if c.isalpha() and pieces.fullmatch(c))
+    assert len(letters) > 40_000 and len(split(letters)) == 1
+
+
+def test_the_model_gets_only_new_pieces(encoder, monkeypatch):
+    asked, merged = [], encoder.merged
+    monkeypatch.setattr(encoder, "merged", lambda pieces: asked.extend(pieces) or merged(pieces))
+    encoder.words.kept.clear()
+    encoder.encode(["a zorble b", "a zorble, zorble.\nzorble b"])
+    assert sorted(asked) == sorted(["a", " zorble", " b", ",", ".", "\n", "zorble"])
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=1500))
 def test_any_packed_id_is_read_alone(ids):
