next_page_top: count self transitions from page totals

Symptom: next_page_top wrote 452 MB and read 527 MB of shuffle for 0.05 GB of input.
Evidence: Rows were shuffled by session, time and page twice, once of them only to find actions that repeat a page at the same instant.
Fix: A page has as many self transitions as it has rows beyond the times it was left, so rows are counted by page alone, and the pages of an instant are collected straight from the log.
Effect: at 1 GB of input CPU 632 -> 581 s, shuffle 4.57 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2485 -> 1886 s, shuffle 28.70 -> 19.21 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.43 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 620 -> 525 s, shuffle 4.57 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,15 +7,18 @@ to one task, so one crawler session holding a third of the data would stall the
 job.  Only the *counts* of transitions are needed, which allows a plan whose
 every group is bounded:
 
-1. ``(session, time, page) -> c``: a plain aggregate with map-side combine.
-   ``c - 1`` self transitions ``page -> page`` happen among equal rows.
-2. ``(session, time) -> sorted distinct pages``: rows sharing a time are
+1. ``(session, time) -> sorted distinct pages``: rows sharing a time are
    ordered by page, so consecutive distinct pages form transitions, and the
    smallest and largest page are the first and last row of that instant.
    The array is bounded by the number of distinct pages.
-3. Per session, instants in time order: the last page of one instant leads to
-   the first page of the next.  This window holds one row per distinct time
-   of a session, bounded by the time range, not by the data volume.
+2. Per session, instants in time order: the last page of one instant leads to
+   the first page of the next, and after the last instant to none.  This window
+   holds one row per distinct time of a session, bounded by the time range, not
+   by the data volume.
+3. Both together leave each page of an instant exactly once.  Any further row
+   on that page at that instant is a self transition ``page -> page``, so a
+   page has as many of those as it has rows beyond the times it was left.
+   Rows are counted by page alone, which needs no shuffle by session.
 """
 
 from __future__ import annotations
@@ -31,26 +34,26 @@ def transition_counts(rows: DataFrame, session: str = "session_id", time: str =
     ``rows`` holds one row per action with non-NULL ``session``, ``time`` and
     ``page``; repeated rows count as separate actions.
     """
-    cells = rows.groupBy(session, time, page).agg(F.count(F.lit(1)).alias("c"))
-    self_moves = cells.where(F.col("c") > 1).select(
-        F.col(page).alias("from_page"), F.col(page).alias("to_page"), (F.col("c") - 1).alias("n"))
-
-    instants = cells.groupBy(session, time).agg(F.sort_array(F.collect_list(F.col(page))).alias("pages"))
+    instants = rows.groupBy(session, time).agg(F.sort_array(F.collect_set(page)).alias("pages"))
     pairs = F.transform(F.slice("pages", 1, F.size("pages") - 1),
-                        lambda x, i: F.struct(x.alias("from_page"), F.element_at("pages", i + 2).alias("to_page")))
-    within = (instants.select(F.explode(pairs).alias("p"))
-              .select("p.from_page", "p.to_page", F.lit(1).cast("bigint").alias("n")))
+                        lambda x, i: F.struct(x.alias("from_page"), F.element_at("pages", i + 2).alias("next")))
+    within = instants.select(F.explode(pairs).alias("p")).select("p.from_page", "p.next")
 
     w = Window.partitionBy(session).orderBy(time)
     across = (instants
               .select(session, time, F.element_at("pages", 1).alias("first"), F.element_at("pages", -1).alias("last"))
-              .withColumn("next_first", F.lead("first").over(w))
-              .where(F.col("next_first").isNotNull())
-              .select(F.col("last").alias("from_page"), F.col("next_first").alias("to_page"),
-                      F.lit(1).cast("bigint").alias("n")))
+              .select(F.col("last").alias("from_page"), F.lead("first").over(w).alias("next")))
+
+    # A session's last page is left without a move: it adds to ``left`` only.
+    moves = (within.unionByName(across).groupBy("from_page", F.coalesce("next", "from_page").alias("to_page"))
+             .agg(F.count("next").alias("n"), F.count(F.lit(1)).alias("left")))
+    left = F.struct("from_page", F.col("from_page").alias("to_page"), (-F.col("left")).alias("n"))
+    signed = moves.select(F.explode(F.array(F.struct("from_page", "to_page", "n"), left)).alias("m")).select("m.*")
+    visits = rows.groupBy(F.col(page).alias("from_page")).agg(F.count(F.lit(1)).alias("n"))
 
-    return (self_moves.unionByName(within).unionByName(across)
-            .groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions")))
+    return (signed.unionByName(visits.select("from_page", F.col("from_page").alias("to_page"), "n"))
+            .groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"))
+            .where(F.col("transitions") > 0))
 
 
 def transitions_by_window(rows: DataFrame, session: str = "session_id", time: str = "action_time",

@@ -39,6 +39,14 @@ def test_transition_plan_reads_three_columns_and_has_no_raw_session_window(spark
     assert "lead(page_id" not in plan and "lead(first" in plan
 
 
+def test_next_pages_shuffle_whole_rows_once_and_no_single_pages_of_a_session(spark, sf0001):
+    keys = [line.split("Exchange hashpartitioning(")[1] for line in plan_text(paths.next_page_top(spark, sf0001)).splitlines()
+            if "Exchange hashpartitioning(" in line]
+    by_session = [k for k in keys if "session_id" in k]
+    assert sum("city_id" in k for k in by_session) == 1
+    assert not any("page_id" in k for k in by_session if "city_id" not in k)
+
+
 def test_hot_category_list_is_the_only_forced_broadcast(spark, sf0001):
     plan = plan_text(actions.top_sessions_per_category(spark, sf0001))
     assert "TakeOrderedAndProject(limit=10" in plan and "BroadcastExchange" in plan

@@ -66,6 +66,13 @@ def test_transition_counts_equal_the_window_form(spark):
     assert fast == {(r.from_page, r.to_page): r["count"] for r in slow.collect()}
 
 
+def test_transition_counts_without_a_next_page_or_a_session_id(spark):
+    rows = [("s1", "t1", 1), (None, "t1", 2), (None, "t1", 2), (None, "t2", 3), ("s2", "", 4), ("s2", "", 4), ("s2", "", 4)]
+    df = spark.createDataFrame(rows, "session_id string, action_time string, page_id bigint")
+    assert sorted(map(tuple, transition_counts(df).collect())) == [(2, 2, 1), (2, 3, 1), (4, 4, 2)]
+    assert transition_counts(df.limit(1)).count() == transition_counts(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_transition_counts_on_real_log(spark, request, tables):
     rows = paths.path_rows(spark, request.getfixturevalue(tables))
