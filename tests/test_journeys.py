@@ -32,3 +32,15 @@ def test_long_repeated_and_lone_pages(spark):
         found = {r.path: (r.length, r.sessions, r.share) for r in journeys.frequent_runs(df, percent).collect()}
         assert found == every_run(lists, percent)
     assert journeys.frequent_runs(df.limit(0)).count() == 0
+
+
+def test_lists_are_read_once(spark):
+    lists, seen = [[1, 2, 3], [1, 2, 3], [4], []], spark.sparkContext.accumulator(0)
+
+    def counted(row: tuple) -> tuple:
+        seen.add(1)
+        return row
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize([*enumerate(lists)], 2).map(counted), "session_id int, pages array<bigint>")
+    found = {r.path: (r.length, r.sessions, r.share) for r in journeys.frequent_runs(df).collect()}
+    assert found == every_run(lists) and seen.value == len(lists)
